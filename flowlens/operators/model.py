@@ -53,8 +53,15 @@ def forest_pipeline(
 def train_forest(
     df: DataFrame, settings: ForestSettings = ForestSettings(), features: Sequence[str] = FEATURE_COLUMNS, target: str = BINARY_LABEL
 ) -> PipelineModel:
-    """Fit assembler and forest on rows without null or NaN features; no class weights."""
-    return forest_pipeline(settings, features, target).fit(complete_rows(df, features))
+    """Fit assembler and forest on rows without null or NaN features; no class weights.
+
+    The forest is returned without its training summary: the summary holds a
+    reference to the session, which scoring tasks would otherwise have to
+    serialise, and nothing here reads it.
+    """
+    fitted = forest_pipeline(settings, features, target).fit(complete_rows(df, features))
+    assembler, forest = fitted.stages
+    return PipelineModel(stages=[assembler, forest.copy()])
 
 
 def forest_of(model: PipelineModel) -> RandomForestClassificationModel:
