@@ -6,7 +6,9 @@ string key is recognised as the wrong type instead of being turned into text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,18 +52,22 @@ def lenient_schema(schema: T.StructType) -> T.StructType:
     )
 
 
-def decode_json(text: Column, schema: T.StructType) -> list[Column]:
-    """One column per field of ``schema``, parsed from JSON object text.
+def typed_field(parsed: Column, field: T.StructField) -> Column:
+    """One field of a struct parsed with :func:`lenient_schema`, back in its declared type."""
+    value = parsed.getField(field.name)
+    if isinstance(field.dataType, T.StringType):
+        value = variant_string(value)
+    return value.alias(field.name)
+
+
+def decode_json(df: DataFrame, text: Column, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, then one column per field of ``schema`` parsed from JSON object text.
 
     A null, malformed or non-object text gives null in every field.  A field
     whose JSON value is absent, null or of the wrong type is null by itself;
-    keys match case-sensitively and unknown keys are ignored.
+    keys match case-sensitively and unknown keys are ignored.  The text is
+    parsed once, in its own projection, and the fields are read from it.
     """
-    parsed = F.from_json(text, lenient_schema(schema))
-    out = []
-    for f in schema.fields:
-        field = parsed.getField(f.name)
-        if isinstance(f.dataType, T.StringType):
-            field = variant_string(field)
-        out.append(field.alias(f.name))
-    return out
+    staged = df.select(*keep, F.from_json(text, lenient_schema(schema)).alias("_parsed"))
+    parsed = F.col("_parsed")
+    return staged.select(*keep, *[typed_field(parsed, f) for f in schema.fields])

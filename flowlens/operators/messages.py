@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.functions.json import decode_json, is_json_integer, is_json_number, is_json_string, utf8_text
+from flowlens.functions.json import (
+    decode_json,
+    is_json_integer,
+    is_json_number,
+    is_json_string,
+    lenient_schema,
+    typed_field,
+    utf8_text,
+)
 from flowlens.schema import FEATURE_COLUMNS, FLOW_ID, INGEST_TS, LABEL, ROW_INDEX, UNIFIED_SCHEMA
 
 # Rows per position block.  A block is the unit of the in-order window, so a
@@ -94,7 +102,7 @@ def decode_messages(messages: DataFrame, schema: T.StructType = UNIFIED_SCHEMA,
     absent, null or of the wrong JSON type is null by itself.  Keys match
     case-sensitively and unknown keys are ignored.
     """
-    return messages.select(*keep, *decode_json(message_text(), schema))
+    return decode_json(messages, message_text(), schema, keep)
 
 
 _NUMERIC_FIELDS = (FLOW_ID, *FEATURE_COLUMNS)
@@ -105,38 +113,45 @@ def _present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def quarantine_reason(value: str = "value") -> Column:
-    """Why a message cannot become a flow row, or null when it can.
-
-    In order: 'null_value', 'invalid_utf8', 'malformed_json' (not a JSON
-    object), 'missing_label' (no string under 'label'), 'bad_type' (a
-    non-null key field of the wrong JSON type).
+def classify_messages(messages: DataFrame, schema: T.StructType = UNIFIED_SCHEMA) -> DataFrame:
+    """Partition, offset, reason, the raw value and the decoded fields of every message.
+
+    ``reason`` says why a message cannot become a flow row, or is null when it
+    can.  In order: 'null_value', 'invalid_utf8', 'malformed_json' (not a JSON
+    object), 'missing_label' (no string under 'label'), 'bad_type' (a non-null
+    key field of the wrong JSON type: numbers for the id and the features, a
+    string for the capture file).  Each value is repaired and parsed once;
+    every check and field reads that parse.
     """
-    text = utf8_text(value)
-    fields = T.StructType([T.StructField(n, T.VariantType()) for n in (*_NUMERIC_FIELDS, "capture_file", LABEL)])
-    parsed = F.from_json(text, fields)
+    keys = ("topic_partition", "message_offset")
+    checked = T.StructType([T.StructField(n, T.VariantType()) for n in (*_NUMERIC_FIELDS, "capture_file", LABEL)])
+    staged = messages.select(
+        *keys, "value",
+        F.is_valid_utf8(F.col("value").cast("string")).alias("_utf8"),
+        utf8_text("value").alias("_text"),
+    )
+    staged = staged.select(
+        *keys, "value", "_utf8",
+        F.json_object_keys("_text").isNotNull().alias("_object"),
+        F.from_json("_text", checked).alias("_checked"),
+        F.from_json("_text", lenient_schema(schema)).alias("_parsed"),
+    )
+    fields = F.col("_checked")
     bad = F.lit(False)
     for name in _NUMERIC_FIELDS:
-        v = parsed.getField(name)
+        v = fields.getField(name)
         bad = bad | (_present(v) & ~is_json_number(v))
-    cf = parsed.getField("capture_file")
+    cf = fields.getField("capture_file")
     bad = bad | (_present(cf) & ~is_json_string(cf))
-    label = parsed.getField(LABEL)
-    return (
-        F.when(F.col(value).isNull(), F.lit("null_value"))
-        .when(~F.is_valid_utf8(F.col(value).cast("string")), F.lit("invalid_utf8"))
-        .when(F.json_object_keys(text).isNull(), F.lit("malformed_json"))
+    label = fields.getField(LABEL)
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(~F.col("_utf8"), F.lit("invalid_utf8"))
+        .when(~F.col("_object"), F.lit("malformed_json"))
         .when(~F.coalesce(is_json_string(label), F.lit(False)), F.lit("missing_label"))
         .when(bad, F.lit("bad_type"))
     )
-
-
-def classify_messages(messages: DataFrame, schema: T.StructType = UNIFIED_SCHEMA) -> DataFrame:
-    """Partition, offset, reason, the raw value and the decoded fields of every message."""
-    return messages.select(
-        "topic_partition", "message_offset", quarantine_reason().alias("reason"), "value",
-        *decode_json(message_text(), schema),
-    )
+    return staged.select(*keys, reason.alias("reason"), "value", *[typed_field(F.col("_parsed"), f) for f in schema.fields])
 
 
 def envelope(messages: DataFrame) -> DataFrame:
@@ -146,9 +161,9 @@ def envelope(messages: DataFrame) -> DataFrame:
     _ingest_ts only when it is a JSON number.
     """
     fields = T.StructType([T.StructField(n, T.VariantType()) for n in (ROW_INDEX, INGEST_TS, FLOW_ID)])
-    parsed = F.from_json(message_text(), fields)
-    idx, ts, fid = (parsed.getField(n) for n in (ROW_INDEX, INGEST_TS, FLOW_ID))
-    return messages.select(
+    staged = messages.select("topic_partition", "message_offset", F.from_json(message_text(), fields).alias("_env"))
+    idx, ts, fid = (F.col("_env").getField(n) for n in (ROW_INDEX, INGEST_TS, FLOW_ID))
+    return staged.select(
         "topic_partition",
         "message_offset",
         F.when(is_json_integer(idx), F.try_variant_get(idx, "$", "bigint")).alias(ROW_INDEX),
@@ -227,9 +242,9 @@ def audit_messages(messages: DataFrame, n: int = 3) -> DataFrame:
     total = messages.select(F.count(F.lit(1))).scalar()
     first = messages.orderBy("topic_partition", "message_offset").limit(n)
     fields = T.StructType([T.StructField(k, T.VariantType()) for k in (LABEL, "destination_port", INGEST_TS)])
-    parsed = F.from_json(utf8_text("value"), fields)
-    label, port, ts = (parsed.getField(k) for k in (LABEL, "destination_port", INGEST_TS))
-    return first.select(
+    staged = first.select("topic_partition", "message_offset", F.from_json(utf8_text("value"), fields).alias("_m"))
+    label, port, ts = (F.col("_m").getField(k) for k in (LABEL, "destination_port", INGEST_TS))
+    return staged.select(
         "topic_partition",
         "message_offset",
         F.when(is_json_string(label), F.variant_get(label, "$", "string")).alias(LABEL),

@@ -31,6 +31,10 @@ class ForestSettings:
     max_bins: int = 32
     feature_subset: str = "auto"
     bootstrap: bool = True
+    # Execution only: keep each row's tree node in a cached column between
+    # passes instead of re-routing rows through the trees; checkpointed every
+    # 10 passes into the session's checkpoint folder.
+    cache_node_ids: bool = True
 
 
 def forest_pipeline(
@@ -46,6 +50,8 @@ def forest_pipeline(
         maxBins=settings.max_bins,
         featureSubsetStrategy=settings.feature_subset,
         bootstrap=settings.bootstrap,
+        cacheNodeIds=settings.cache_node_ids,
+        checkpointInterval=10,
     )
     return Pipeline(stages=[feature_assembler(features), forest])
 
@@ -59,7 +65,13 @@ def train_forest(
     reference to the session, which scoring tasks would otherwise have to
     serialise, and nothing here reads it.
     """
-    fitted = forest_pipeline(settings, features, target).fit(complete_rows(df, features))
+    data = complete_rows(df, features)
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < parallelism:
+        # Every level of every tree is one pass over the rows; a table stored
+        # as a few large row groups would otherwise train on a few cores.
+        data = data.repartition(parallelism)
+    fitted = forest_pipeline(settings, features, target).fit(data)
     assembler, forest = fitted.stages
     return PipelineModel(stages=[assembler, forest.copy()])
 

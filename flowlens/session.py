@@ -17,11 +17,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(app_name: str = "flowlens", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with adaptive execution, UTC time and no web UI."""
+def local_session(
+    app_name: str = "flowlens", cores: int | str = "*", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
+    """A local session with adaptive execution, UTC time and no web UI.
+
+    In local mode every task runs in the driver's heap, and each forest
+    training task may hold up to 256 MB of split statistics, so the heap is
+    sized for several of them at once.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
