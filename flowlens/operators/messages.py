@@ -22,6 +22,7 @@ from flowlens.functions.json import (
     utf8_text,
 )
 from flowlens.schema import FEATURE_COLUMNS, FLOW_ID, INGEST_TS, LABEL, ROW_INDEX, UNIFIED_SCHEMA
+from flowlens.session import shared_dir
 
 # Rows per position block.  A block is the unit of the in-order window, so a
 # task never holds more than this many rows, however large a file is.  The
@@ -205,6 +206,11 @@ def coverage_runs(messages: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFram
     """
     env = envelope(messages).where(F.col(ROW_INDEX).isNotNull())
     counts = env.groupBy(F.col(ROW_INDEX).alias("p")).agg(F.count(F.lit(1)).alias("c"))
+    # Three branches read the counts; a reliable checkpoint (one row of two
+    # longs per position, in the session's checkpoint folder) spares parsing
+    # every message three times.
+    shared_dir(messages.sparkSession)
+    counts = counts.checkpoint(eager=True)
     counts = counts.withColumn("b", F.floor(F.col("p") / F.lit(block_rows)))
     in_block = Window.partitionBy("b").orderBy("p")
     counts = counts.withColumns({"lp": F.lag("p").over(in_block), "lc": F.lag("c").over(in_block)})
