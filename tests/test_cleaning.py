@@ -15,6 +15,7 @@ def _labels(spark, values):
 
 
 def test_normalize_label_cases(spark):
+    # Made-up label spellings for the test, as capture tools mangle them.
     raw = ["Web Attack � XSS", "Web Attack – XSS", "  BENIGN\t", "DoS   Hulk", "BENIGN ", "   ", "", None, "a\x0bb", "benign"]
     got = [r.label for r in clean.normalize_labels(_labels(spark, raw)).orderBy("flow_id").collect()]
     assert got == ["Web Attack - XSS", "Web Attack - XSS", "BENIGN", "DoS Hulk", "BENIGN -", "", "", None, "a b", "benign"]

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from flowlens.functions.hashing import key_bucket
-from flowlens.operators import features, sampling
+from flowlens.operators import features
 from flowlens.plans import reporting
 from flowlens.schema import FEATURE_COLUMNS
 
