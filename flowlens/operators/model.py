@@ -95,7 +95,7 @@ def train_forest(
     """Fit assembler and forest on rows without null or NaN features; no class weights.
 
     The forest is returned without its training summary: the summary holds a
-    reference to the session, which scoring tasks would otherwise have to
+    handle on the session, which scoring tasks would otherwise have to
     serialise, and nothing here reads it.
     """
     data = complete_rows(df, features)

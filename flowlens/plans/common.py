@@ -1,4 +1,4 @@
-"""Table access shared by the jobs, and SQL fragments for the reference queries."""
+"""Table access shared by the jobs, and SQL fragments for the check queries."""
 
 from __future__ import annotations
 

@@ -27,5 +27,5 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 def table_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored in a table's Parquet footers, used as a message contract."""
+    """The schema stored in a table's Parquet footers; messages are decoded against it."""
     return spark.read.parquet(path).schema
