@@ -87,18 +87,35 @@ def metric(pred: DataFrame, name: str, label: str = "label", prediction: str = "
     return quality_metrics(confusion_cells(pred, label, prediction)).select(name)
 
 
-def metrics_table(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """(metric, value) rows for the four headline metrics, unrounded."""
-    wide = quality_metrics(confusion_cells(pred, label, prediction))
+def cells_from_counts(counts: DataFrame) -> DataFrame:
+    """The four cells from (actual, predicted, count) rows; absent pairs give 0."""
+    def cell(a: int, p: int) -> Column:
+        hit = (F.col("actual") == F.lit(a)) & (F.col("predicted") == F.lit(p))
+        return F.coalesce(F.sum(F.when(hit, F.col("count"))), F.lit(0)).cast("bigint")
+
+    return counts.agg(cell(0, 0).alias("tn"), cell(0, 1).alias("fp"), cell(1, 0).alias("fn"), cell(1, 1).alias("tp"))
+
+
+def stack_metrics(cells: DataFrame) -> DataFrame:
+    """(metric, value) rows for the four headline metrics of a one-row frame of cells, unrounded."""
+    wide = quality_metrics(cells)
     pairs = ", ".join(f"'{m}', {m}" for m in METRICS)
     return wide.select(F.expr(f"stack({len(METRICS)}, {pairs}) AS (metric, value)"))
 
 
+def round_metrics(metrics: DataFrame) -> DataFrame:
+    """Values to 4 decimals, with percent to 2 (halves away from zero), both from the unrounded value."""
+    return metrics.select("metric", F.round("value", 4).alias("value"), F.round(F.col("value") * 100.0, 2).alias("percent"))
+
+
+def metrics_table(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """(metric, value) rows for the four headline metrics, unrounded."""
+    return stack_metrics(confusion_cells(pred, label, prediction))
+
+
 def metrics_report(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Headline metrics to 4 decimals, with percent to 2 (halves away from zero)."""
-    return metrics_table(pred, label, prediction).select(
-        "metric", F.round("value", 4).alias("value"), F.round(F.col("value") * 100.0, 2).alias("percent")
-    )
+    return round_metrics(metrics_table(pred, label, prediction))
 
 
 def confusion_counts(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -100,17 +100,8 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, out: str | None = N
     pairs = model.predict(fitted, test).select(F.col(BINARY_LABEL).alias("label"), "prediction")
     counts_path = write_results(evaluate.confusion_counts(pairs), f"{base}/confusion", "confusion")
     confusion = read_results(spark, counts_path, "confusion")
-    cells = confusion.agg(
-        *[
-            F.sum(F.when((F.col("actual") == a) & (F.col("predicted") == p), F.col("count")).otherwise(0)).alias(n)
-            for n, a, p in (("tn", 0, 0), ("fp", 0, 1), ("fn", 1, 0), ("tp", 1, 1))
-        ]
-    )
-    wide = evaluate.quality_metrics(cells)
-    pairs_sql = ", ".join(f"'{m}', {m}" for m in evaluate.METRICS)
-    metrics = wide.select(F.expr(f"stack({len(evaluate.METRICS)}, {pairs_sql}) AS (metric, value)"))
-    report = metrics.select("metric", F.round("value", 4).alias("value"), F.round(F.col("value") * 100.0, 2).alias("percent"))
-    write_results(report, f"{base}/metrics", "metrics")
+    metrics = evaluate.stack_metrics(evaluate.cells_from_counts(confusion))
+    write_results(evaluate.round_metrics(metrics), f"{base}/metrics", "metrics")
     importance_path = write_results(model.feature_importance(spark, fitted, 15), f"{base}/importance", "importance")
     return ForestRun(model_path, metrics, confusion, read_results(spark, importance_path, "importance"))
 

@@ -72,3 +72,11 @@ def test_repeated_score_rows_count_once(spark):
 def test_metrics_report_rounding(spark):
     report = {r.metric: (r.value, r.percent) for r in evaluate.metrics_report(_pairs(spark, {(0, 0): 2, (1, 1): 1, (0, 1): 5})).collect()}
     assert report["accuracy"] == (0.375, 37.5)
+
+
+def test_cells_from_stored_counts(spark):
+    counts = spark.createDataFrame([(0, 0, 8), (1, 0, 2)], "actual int, predicted int, count long")
+    cells = evaluate.cells_from_counts(counts).first()
+    assert (cells.tn, cells.fp, cells.fn, cells.tp) == (8, 0, 2, 0)
+    m = {r.metric: r.value for r in evaluate.stack_metrics(evaluate.cells_from_counts(counts)).collect()}
+    assert m["weighted_precision"] == pytest.approx(0.64)
