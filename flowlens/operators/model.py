@@ -128,8 +128,8 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Save the model, replacing any at ``path``."""
-    model.write().overwrite().save(path)
+    """Save the model at a new path; jobs keep each fitted model in a fresh folder."""
+    model.write().save(path)
     return path
 
 

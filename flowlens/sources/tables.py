@@ -20,8 +20,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, table_path(tables_dir, name))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Replace (or append to) an unpartitioned Parquet table; returns the path."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write an unpartitioned Parquet table at a new path (or append with ``mode='append'``).
+
+    Nothing existing is removed: jobs replace a table by writing a new
+    version under a fresh folder of the shared folder.
+    """
     df.write.mode(mode).parquet(path)
     return path
 
