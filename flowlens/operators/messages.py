@@ -243,7 +243,8 @@ def audit_messages(messages: DataFrame, n: int = 3) -> DataFrame:
     """The n messages with the lowest (partition, offset), with label, port and send time.
 
     ``total_messages`` counts every message, unreadable ones included; it is a
-    scalar subquery, so no join is planned.
+    scalar subquery, so no join is planned.  Rows come out in (partition,
+    offset) order from the top-k itself, with no second sort.
     """
     total = messages.select(F.count(F.lit(1))).scalar()
     first = messages.orderBy("topic_partition", "message_offset").limit(n)
@@ -257,4 +258,4 @@ def audit_messages(messages: DataFrame, n: int = 3) -> DataFrame:
         F.when(is_json_integer(port), F.try_variant_get(port, "$", "int")).alias("destination_port"),
         F.when(is_json_number(ts), F.try_variant_get(ts, "$", "double")).alias("ingest_ts"),
         total.alias("total_messages"),
-    ).orderBy("topic_partition", "message_offset")
+    )
