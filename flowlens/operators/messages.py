@@ -56,6 +56,23 @@ def index_rows(df: DataFrame, block_rows: int = BLOCK_ROWS, index: str = ROW_IND
     ).drop("_file", "_row", "_block", "_rank", "_offset")
 
 
+def file_offsets(positioned: DataFrame) -> DataFrame:
+    """Per scanned file: its rows and the position of its first row, files ordered by path.
+
+    One row per file, from a scan that reads no data columns.
+    """
+    files = positioned.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    return files.select("_file", "_rows", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+
+
+def index_stored_rows(positioned: DataFrame, offsets: DataFrame, index: str = ROW_INDEX) -> DataFrame:
+    """Dense positions for a scan that keeps every row: file offset plus row index, no shuffle of rows."""
+    return positioned.join(offsets.select("_file", "_offset"), "_file").withColumn(
+        index, (F.col("_offset") + F.col("_row")).cast("bigint")
+    ).drop("_file", "_row", "_offset")
+
+
 def slice_rows(indexed: DataFrame, skip: int = 0, limit: int | None = None, index: str = ROW_INDEX) -> DataFrame:
     """Rows with skip <= index < skip + limit; no limit means the rest."""
     if skip < 0:

@@ -183,3 +183,26 @@ def test_publish_report_limits(spark, small):
     n = replay.index_rows(spark, small).count()
     r = replay.publish_report(spark, small, skip=n - 3, limit=10).first()
     assert (r.messages_sent, r.first_index, r.last_index, r.next_skip) == (3, n - 3, n - 1, n)
+
+
+def test_stored_table_chunks_match_the_general_index(spark, odd, scratch):
+    from flowlens.plans.cleaning import write_clean_table
+    from flowlens.sources.topic import read_messages, text_topic
+
+    stored = write_clean_table(replay.raw_flows(spark, odd).repartition(6), f"{scratch}/unified").path
+    table = spark.read.parquet(stored)
+    general = {r.flow_id: r._dataset_row_index for r in msg.index_rows(msg.with_scan_position(table), block_rows=500).collect()}
+    n = len(general)
+    got = {}
+    for skip, limit in ((0, 1000), (1000, 2345), (3345, None)):
+        chunk = replay.indexed_table_chunk(spark, stored, skip, limit)
+        rows = {r.flow_id: r._dataset_row_index for r in chunk.collect()}
+        assert all(skip <= i < (skip + limit if limit else n) for i in rows.values())
+        got.update(rows)
+    assert got == general
+    assert replay.indexed_table_chunk(spark, stored, n + 10).count() == 0
+    topic = text_topic(f"{scratch}/topic")
+    first = replay.replay_table(spark, stored, topic, 0, 700)
+    rest = replay.replay_table(spark, stored, topic, first.next_skip)
+    assert first.messages_sent + rest.messages_sent == n
+    assert read_messages(spark, topic).count() == n
