@@ -88,13 +88,19 @@ class ForestRun:
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str, out: str | None = None, settings: model.ForestSettings = SETTINGS) -> ForestRun:
-    """Random 80/20 split, fit, score the holdout once, write metrics, confusion and importances.
+    """Random 80/20 split of the cleaned flows, fit, score the holdout once, write the results."""
+    return evaluate_forest(spark, model_input(spark, tables_dir), out, settings)
 
-    The holdout's (actual, predicted) pairs are counted once; every metric is
-    derived from those four cells.
+
+def evaluate_forest(spark: SparkSession, table: DataFrame, out: str | None = None, settings: model.ForestSettings = SETTINGS) -> ForestRun:
+    """Random 80/20 split of a model-ready table, fit, score the holdout once, write metrics, confusion and importances.
+
+    ``table`` holds the 22 features and the binary target; rows with a null or
+    NaN feature are left out.  The holdout's (actual, predicted) pairs are
+    counted once; every metric is derived from those four cells.
     """
     base = out or run_dir(spark, "forest-run")
-    train, test = sampling.train_test_split(model_input(spark, tables_dir), (0.8, 0.2), settings.seed)
+    train, test = sampling.train_test_split(features.complete_rows(table), (0.8, 0.2), settings.seed)
     fitted = model.train_forest(train, settings)
     model_path = model.save_model(fitted, f"{base}/model")
     pairs = model.predict(fitted, test).select(F.col(BINARY_LABEL).alias("label"), "prediction")
