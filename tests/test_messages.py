@@ -206,3 +206,11 @@ def test_stored_table_chunks_match_the_general_index(spark, odd, scratch):
     rest = replay.replay_table(spark, stored, topic, first.next_skip)
     assert first.messages_sent + rest.messages_sent == n
     assert read_messages(spark, topic).count() == n
+
+
+def test_publish_summary_of_sent_positions(spark):
+    sent = spark.createDataFrame([(i,) for i in range(40, 55)], "_dataset_row_index long")
+    r = msg.publish_summary(sent, skip=40).first()
+    assert (r.messages_sent, r.first_index, r.last_index, r.next_skip) == (15, 40, 54, 55)
+    none = msg.publish_summary(sent.limit(0), skip=99).first()
+    assert (none.messages_sent, none.first_index, none.last_index, none.next_skip) == (0, None, None, 99)
