@@ -45,7 +45,7 @@ def clean_column_names(names: Sequence[str]) -> list[str]:
 
 def tag_source(df: DataFrame, name: str | None = None, col: str = "capture_file") -> DataFrame:
     """Add the capture file's base name; taken from the file metadata when not given."""
-    value = F.lit(name) if name is not None else F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    value = F.lit(name) if name is not None else F.col("_metadata.file_name")
     return df.withColumn(col, value)
 
 

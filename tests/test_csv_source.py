@@ -52,3 +52,12 @@ def test_union_rejects_a_missing_column(spark):
     assert union_sources([a, a]).count() == 2
     with pytest.raises(Exception):
         union_sources([a, b]).collect()
+
+
+def test_tag_source_from_file_metadata(spark, capture_files):
+    from flowlens.sources.csv import tag_source
+
+    paths, by_file = capture_files
+    df = tag_source(spark.read.option("header", True).csv(paths[:2]))
+    got = {r.capture_file for r in df.select("capture_file").distinct().collect()}
+    assert got == {os.path.basename(p) for p in paths[:2]}
