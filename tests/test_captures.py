@@ -59,3 +59,25 @@ def test_made_up_lines(spark):
     short = spark.createDataFrame([("b.csv", 0, "a,b")], "capture_file string, line_no long, line string")
     with pytest.raises(captures.HeaderMismatch):
         captures.check_headers(short)
+
+
+def test_clean_capture_flows_match_python(spark, odd):
+    import math
+    import re
+
+    raw = pq.read_table(f"{odd}/capture_lines.parquet").to_pylist()
+    want = {}
+    for r in raw:
+        if r["line_no"] == 0:
+            continue
+        row = _expected(r["line"])
+        label = row[-1]
+        if label is None:
+            continue
+        label = re.sub(r"[ \t\n\x0b\f\r]+", " ", re.sub(r"[^\x00-\x7F]+", " - ", label)).strip(" ")
+        rates = [v if v is not None and math.isfinite(v) else 0.0 for v in row[15:17]]
+        want[(r["capture_file"], r["line_no"])] = row[:15] + rates + row[17:-1] + [label]
+    got = {(r.capture_file, r.line_no): list(r)[2:] for r in cleaning.clean_capture_flows(spark, odd).collect()}
+    assert set(got) == set(want)
+    for k, row in want.items():
+        assert all(_same(a, b) for a, b in zip(got[k], row)), (k, got[k], row)
