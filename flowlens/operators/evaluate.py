@@ -119,11 +119,17 @@ def metrics_report(pred: DataFrame, label: str = "label", prediction: str = "pre
 
 
 def confusion_counts(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Count per occurring (actual, predicted) pair, ordered."""
+    """Count per occurring (actual, predicted) pair, ordered.
+
+    The grouped result has at most a handful of rows, so it is sorted inside
+    one partition; a global sort would sample, and so recompute, the
+    predictions first.
+    """
     return (
         pred.groupBy(F.col(label).cast("int").alias("actual"), F.col(prediction).cast("int").alias("predicted"))
         .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy("actual", "predicted")
+        .coalesce(1)
+        .sortWithinPartitions("actual", "predicted")
     )
 
 

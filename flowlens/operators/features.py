@@ -24,8 +24,23 @@ def binary_labels(df: DataFrame, label: str = LABEL, benign: str = BENIGN, targe
 
 
 def class_balance(df: DataFrame, target: str = BINARY_LABEL) -> DataFrame:
-    """Rows per target class that occurs, by class."""
-    return df.groupBy(target).agg(F.count(F.lit(1)).alias("count")).orderBy(target)
+    """Rows per target class that occurs, by class (two rows at most, sorted in one partition)."""
+    return df.groupBy(target).agg(F.count(F.lit(1)).alias("count")).coalesce(1).sortWithinPartitions(target)
+
+
+def spread(df: DataFrame, key: str | None = FLOW_ID) -> DataFrame:
+    """Spread a table stored in fewer partitions than the session has cores over all of them.
+
+    With a key, rows are hash-partitioned on it, so the result does not depend
+    on the input's order; a table that already has enough partitions is
+    returned as it is, with no shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    if key is not None and key in df.columns:
+        return df.repartition(parallelism, key)
+    return df.repartition(parallelism)
 
 
 def select_features(df: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, target: str = BINARY_LABEL) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.operators.features import complete_rows, feature_assembler
+from flowlens.operators.features import complete_rows, feature_assembler, spread
 from flowlens.schema import BINARY_LABEL, FEATURE_COLUMNS
 
 
@@ -98,12 +98,9 @@ def train_forest(
     handle on the session, which scoring tasks would otherwise have to
     serialise, and nothing here reads it.
     """
-    data = complete_rows(df, features)
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < parallelism:
-        # Every level of every tree is one pass over the rows; a table stored
-        # as a few large row groups would otherwise train on a few cores.
-        data = data.repartition(parallelism)
+    # Every level of every tree is one pass over the rows; a table stored as a
+    # few large row groups would otherwise train on a few cores.
+    data = spread(complete_rows(df, features))
     memory = settings.max_memory_mb or split_memory_mb(df.sparkSession)
     fitted = forest_pipeline(settings, features, target, memory).fit(data)
     assembler, forest = fitted.stages

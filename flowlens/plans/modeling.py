@@ -22,8 +22,8 @@ KEYED_TEST_FRACTION = 0.2
 
 
 def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned flows with the binary target and no null or NaN feature."""
-    return features.complete_rows(features.binary_labels(cleaned_flows(spark, tables_dir)))
+    """Cleaned flows with the binary target and no null or NaN feature, spread over the cores."""
+    return features.spread(features.complete_rows(features.binary_labels(cleaned_flows(spark, tables_dir))))
 
 
 @dataclass
@@ -100,7 +100,7 @@ def evaluate_forest(spark: SparkSession, table: DataFrame, out: str | None = Non
     counted once; every metric is derived from those four cells.
     """
     base = out or run_dir(spark, "forest-run")
-    train, test = sampling.train_test_split(features.complete_rows(table), (0.8, 0.2), settings.seed)
+    train, test = sampling.train_test_split(features.spread(features.complete_rows(table)), (0.8, 0.2), settings.seed)
     fitted = model.train_forest(train, settings)
     model_path = model.save_model(fitted, f"{base}/model")
     pairs = model.predict(fitted, test).select(F.col(BINARY_LABEL).alias("label"), "prediction")
