@@ -52,9 +52,12 @@ def shared_dir(spark: SparkSession) -> str:
     registered as the session's checkpoint folder.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            # Set on the session after start-up: let DataFrame.checkpoint() use it too.
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not _is_local(spark):

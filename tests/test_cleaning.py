@@ -141,3 +141,13 @@ def test_source_counts_total_row(spark, odd):
     rows = cleaning.source_counts(spark, odd).collect()
     total = [r.flows for r in rows if r.capture_file is None]
     assert total == [sum(r.flows for r in rows if r.capture_file is not None)]
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    from flowlens.session import CHECKPOINT_CONF, run_dir, shared_dir
+
+    folder = shared_dir(spark)
+    assert folder == spark.conf.get(CHECKPOINT_CONF).rstrip("/")
+    assert spark.sparkContext.getCheckpointDir()
+    a, b = run_dir(spark, "job"), run_dir(spark, "job")
+    assert a != b and a.startswith(folder + "/job-")
