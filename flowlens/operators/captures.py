@@ -27,11 +27,21 @@ def capture_schema_ddl(label: str = LABEL) -> str:
 
 
 def check_headers(lines: DataFrame, width: int = len(FEATURE_TYPES) + 1, file_col: str = CAPTURE_FILE) -> None:
-    """Raise unless every file's header has ``width`` fields (an aggregate over header rows only)."""
-    widths = header_names(lines, file_col).groupBy(file_col).agg(F.count(F.lit(1)).alias("n"))
+    """Raise unless every file's header has ``width`` fields with the same names, position by position.
+
+    Cells are mapped to columns by position, so a file that orders its
+    columns differently must not pass.  Names compare after cleaning,
+    ignoring case.  Both checks are aggregates over the header rows only.
+    """
+    names = header_names(lines, file_col)
+    widths = names.groupBy(file_col).agg(F.count(F.lit(1)).alias("n"))
     bad = widths.where(F.col("n") != F.lit(width)).limit(5).collect()
     if bad:
         raise HeaderMismatch(", ".join(f"{r[file_col]} has {r['n']} fields" for r in bad) + f"; expected {width}")
+    spellings = names.groupBy("position").agg(F.collect_set(F.lower("column_name")).alias("names"))
+    mixed = spellings.where(F.size("names") > 1).orderBy("position").limit(5).collect()
+    if mixed:
+        raise HeaderMismatch("; ".join(f"position {r['position']} is named {sorted(r['names'])}" for r in mixed))
 
 
 def capture_rows(lines: DataFrame, file_col: str = CAPTURE_FILE, line_no_col: str = "line_no", line_col: str = "line") -> DataFrame:

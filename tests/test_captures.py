@@ -59,6 +59,10 @@ def test_made_up_lines(spark):
     short = spark.createDataFrame([("b.csv", 0, "a,b")], "capture_file string, line_no long, line string")
     with pytest.raises(captures.HeaderMismatch):
         captures.check_headers(short)
+    swapped = ",".join([" c1", " c0"] + [f" c{i}" for i in range(2, width)]) + ", Label"
+    two = spark.createDataFrame([("a.csv", 0, header), ("c.csv", 0, swapped)], "capture_file string, line_no long, line string")
+    with pytest.raises(captures.HeaderMismatch, match="position 0"):
+        captures.check_headers(two)
 
 
 def test_clean_capture_flows_match_python(spark, odd):
