@@ -25,15 +25,18 @@ def variant_type(v: Column) -> Column:
 
 
 def is_json_number(v: Column) -> Column:
+    """True when a VARIANT holds a JSON number (integer or decimal)."""
     t = variant_type(v)
     return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
 def is_json_integer(v: Column) -> Column:
+    """True when a VARIANT holds a JSON integer."""
     return variant_type(v) == F.lit("BIGINT")
 
 
 def is_json_string(v: Column) -> Column:
+    """True when a VARIANT holds a JSON string."""
     return variant_type(v) == F.lit("STRING")
 
 

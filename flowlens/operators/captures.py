@@ -22,6 +22,7 @@ class HeaderMismatch(ValueError):
 
 
 def capture_schema_ddl(label: str = LABEL) -> str:
+    """DDL of a capture data line: the 22 features in table order, then the label as text."""
     fields = [f"{name} {dtype.simpleString()}" for name, dtype in FEATURE_TYPES]
     return ", ".join(fields + [f"{label} string"])
 

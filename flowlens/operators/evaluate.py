@@ -39,6 +39,7 @@ def _cell(label: str, prediction: str, actual: float, predicted: float) -> Colum
 
 
 def cell_aggregates(label: str = "label", prediction: str = "prediction") -> list[Column]:
+    """Conditional counts of the four confusion cells, for one aggregation."""
     return [
         _cell(label, prediction, 0.0, 0.0).alias("tn"),
         _cell(label, prediction, 0.0, 1.0).alias("fp"),

@@ -110,6 +110,7 @@ def publish_summary(sent: DataFrame, skip: int = 0, index: str = ROW_INDEX) -> D
 
 
 def message_text(value: str = "value") -> Column:
+    """The message value as UTF-8 text, invalid bytes replaced."""
     return utf8_text(value)
 
 

@@ -24,6 +24,7 @@ from flowlens.schema import BINARY_LABEL, FEATURE_COLUMNS
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """Forest hyperparameters (defaults: 50 trees, depth 12, Gini, 32 bins, bootstrap) and execution settings."""
     num_trees: int = 50
     max_depth: int = 12
     seed: int = 42
@@ -72,6 +73,7 @@ def forest_pipeline(
     target: str = BINARY_LABEL,
     max_memory_mb: int = 256,
 ) -> Pipeline:
+    """Assembler and random forest as one unfitted pipeline."""
     forest = RandomForestClassifier(
         labelCol=target,
         featuresCol="features",
@@ -108,10 +110,12 @@ def train_forest(
 
 
 def forest_of(model: PipelineModel) -> RandomForestClassificationModel:
+    """The forest stage of a fitted pipeline."""
     return model.stages[-1]
 
 
 def feature_names(model: PipelineModel) -> list[str]:
+    """Feature names in vector order, as the pipeline's assembler stores them."""
     return list(model.stages[0].getInputCols())
 
 
@@ -131,6 +135,7 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a pipeline saved by :func:`save_model`."""
     return PipelineModel.load(path)
 
 

@@ -15,10 +15,12 @@ from flowlens.schema import FLOW_ID
 
 
 def split_salt(seed: int) -> str:
+    """Hash salt of the keyed train/test split."""
     return f"split:{seed}:"
 
 
 def sample_salt(seed: int) -> str:
+    """Hash salt of the keyed sample; differs from the split's, so samples keep test rows."""
     return f"sample:{seed}:"
 
 

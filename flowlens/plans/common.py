@@ -16,6 +16,7 @@ TRAINING_RUNS = "training_runs"
 
 
 def raw_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """flow_records as stored, before any cleaning."""
     return read_table(spark, tables_dir, FLOW_RECORDS)
 
 

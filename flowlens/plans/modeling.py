@@ -28,6 +28,7 @@ def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class KeyedFit:
+    """A forest fitted on the keyed training part, its test part and where it was saved."""
     model: PipelineModel
     test: DataFrame
     path: str
@@ -71,16 +72,19 @@ def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` most important features of a forest fitted on the keyed training part."""
     return model.feature_importance(spark, fit_keyed(spark, tables_dir).model, k)
 
 
 def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settings of a forest fitted on the keyed training part, read from the model."""
     fitted = fit_keyed(spark, tables_dir).model
     return model.model_summary(spark, fitted, (1.0 - KEYED_TEST_FRACTION, KEYED_TEST_FRACTION))
 
 
 @dataclass
 class ForestRun:
+    """Outputs of one holdout evaluation: model path, metrics, confusion counts, importances."""
     model_path: str
     metrics: DataFrame
     confusion: DataFrame

@@ -61,6 +61,7 @@ PROCESSING_TS = "_processing_ts"
 
 
 def is_integral(dtype: T.DataType) -> bool:
+    """True for Spark's integer types."""
     return isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
 
 

@@ -17,6 +17,7 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The table ``name`` from a folder of ``<name>.parquet`` tables."""
     return scan_parquet(spark, table_path(tables_dir, name))
 
 

@@ -38,6 +38,7 @@ class Topic:
 
 
 def kafka_topic(servers: str, name: str) -> Topic:
+    """A Kafka topic on the given bootstrap servers."""
     return Topic("kafka", servers=servers, name=name)
 
 
