@@ -214,3 +214,16 @@ def test_publish_summary_of_sent_positions(spark):
     assert (r.messages_sent, r.first_index, r.last_index, r.next_skip) == (15, 40, 54, 55)
     none = msg.publish_summary(sent.limit(0), skip=99).first()
     assert (none.messages_sent, none.first_index, none.last_index, none.next_skip) == (0, None, None, 99)
+
+
+def test_published_messages_decode_to_the_indexed_rows(spark, odd):
+    sent = replay.publish_flow_messages(spark, odd)
+    rows = {r._dataset_row_index: r.asDict() for r in replay.indexed_flows(spark, odd).collect()}
+    got = sent.collect()
+    assert len(got) == len(rows) and sent.columns[-2:] == ["_ingest_ts", "_dataset_row_index"]
+    for r in got:
+        want = rows[r._dataset_row_index]
+        for k, v in want.items():
+            w = r[k]
+            assert (isinstance(v, float) and math.isnan(v) and w != w) or w == v, (k, v, w)
+        assert r._ingest_ts is not None
