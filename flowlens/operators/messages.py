@@ -277,3 +277,39 @@ def audit_messages(messages: DataFrame, n: int = 3) -> DataFrame:
         F.when(is_json_number(ts), F.try_variant_get(ts, "$", "double")).alias("ingest_ts"),
         total.alias("total_messages"),
     )
+
+
+def _timed(messages: DataFrame) -> DataFrame:
+    """Partition, broker time (also as epoch seconds) and the numeric send time of each message."""
+    fields = T.StructType([T.StructField(INGEST_TS, T.VariantType())])
+    staged = messages.select(
+        "topic_partition", "broker_ts", F.from_json(message_text(), fields).getField(INGEST_TS).alias("_ts")
+    )
+    return staged.select(
+        "topic_partition",
+        "broker_ts",
+        (F.unix_micros("broker_ts") / F.lit(1_000_000.0)).alias("_broker_s"),
+        F.when(is_json_number(F.col("_ts")), F.try_variant_get("_ts", "$", "double")).alias(INGEST_TS),
+    )
+
+
+def replay_lag(messages: DataFrame, late_after_seconds: float = 3600.0) -> DataFrame:
+    """Per topic partition and broker hour: delay between send time and broker time.
+
+    Only messages with a numeric ``_ingest_ts`` are timed.  Columns:
+    messages, mean and max lag in seconds, and how many arrived more than
+    ``late_after_seconds`` after they were sent.  Partial aggregation keeps a
+    busy partition-hour from landing in one task.
+    """
+    timed = _timed(messages)
+    lag = F.col("_broker_s") - F.col(INGEST_TS)
+    return (
+        timed.where(F.col(INGEST_TS).isNotNull())
+        .groupBy("topic_partition", F.date_trunc("hour", "broker_ts").alias("broker_hour"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.avg(lag).alias("mean_lag_seconds"),
+            F.max(lag).alias("max_lag_seconds"),
+            F.count_if(lag > F.lit(late_after_seconds)).alias("late_messages"),
+        )
+    )

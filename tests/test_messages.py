@@ -227,3 +227,28 @@ def test_published_messages_decode_to_the_indexed_rows(spark, odd):
             w = r[k]
             assert (isinstance(v, float) and math.isnan(v) and w != w) or w == v, (k, v, w)
         assert r._ingest_ts is not None
+
+
+def test_replay_lag_matches_python(spark, odd, raw):
+    import datetime
+
+    want = {}
+    for r in raw:
+        _, ts, _ = oracle.envelope(r["value"])
+        if ts is None:
+            continue
+        b = r["broker_ts"]
+        lag = b.timestamp() - ts
+        hour = b.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        n, total, top, late = want.get((r["topic_partition"], hour), (0, 0.0, -math.inf, 0))
+        want[(r["topic_partition"], hour)] = (n + 1, total + lag, max(top, lag), late + (lag > 3600))
+    got = {}
+    for r in replay.replay_lag(spark, odd).collect():
+        got[(r.topic_partition, r.broker_hour.replace(tzinfo=None))] = r
+    assert set(got) == set(want)
+    for k, (n, total, top, late) in want.items():
+        r = got[k]
+        assert (r.messages, r.late_messages) == (n, late)
+        assert r.mean_lag_seconds == pytest.approx(total / n, abs=1e-3)
+        assert r.max_lag_seconds == pytest.approx(top, abs=1e-3)
+    assert isinstance(next(iter(got))[1], datetime.datetime)
