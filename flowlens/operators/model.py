@@ -103,6 +103,8 @@ def train_forest(
     # Every level of every tree is one pass over the rows; a table stored as a
     # few large row groups would otherwise train on a few cores.
     data = spread(complete_rows(df, features))
+    if data.isEmpty():
+        raise ValueError("no rows with a complete set of features to train on")
     memory = settings.max_memory_mb or split_memory_mb(df.sparkSession)
     fitted = forest_pipeline(settings, features, target, memory).fit(data)
     assembler, forest = fitted.stages
