@@ -45,13 +45,20 @@ def variant_string(v: Column) -> Column:
     return F.when(is_json_string(v), F.variant_get(v, "$", "string"))
 
 
+def _checked(dtype: T.DataType) -> bool:
+    """Types whose JSON value is type-checked through VARIANT rather than parsed directly."""
+    return isinstance(dtype, (T.StringType, T.DoubleType, T.FloatType))
+
+
 def lenient_schema(schema: T.StructType) -> T.StructType:
-    """The decode schema with string fields widened to VARIANT for type checks."""
+    """The decode schema with string and floating fields widened to VARIANT for type checks.
+
+    A string field would otherwise take any JSON value as its text, and a
+    floating field would take the words "NaN" and "Infinity"; integer fields
+    already reject everything but JSON integers.
+    """
     return T.StructType(
-        [
-            T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
-            for f in schema.fields
-        ]
+        [T.StructField(f.name, T.VariantType() if _checked(f.dataType) else f.dataType) for f in schema.fields]
     )
 
 
@@ -60,6 +67,8 @@ def typed_field(parsed: Column, field: T.StructField) -> Column:
     value = parsed.getField(field.name)
     if isinstance(field.dataType, T.StringType):
         value = variant_string(value)
+    elif _checked(field.dataType):
+        value = F.when(is_json_number(value), F.try_variant_get(value, "$", field.dataType.simpleString()))
     return value.alias(field.name)
 
 

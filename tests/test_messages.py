@@ -252,3 +252,17 @@ def test_replay_lag_matches_python(spark, odd, raw):
         assert r.mean_lag_seconds == pytest.approx(total / n, abs=1e-3)
         assert r.max_lag_seconds == pytest.approx(top, abs=1e-3)
     assert isinstance(next(iter(got))[1], datetime.datetime)
+
+
+def test_words_under_number_keys_decode_to_null(spark):
+    # Made-up message bytes for the test: words and specials under numeric keys.
+    values = [
+        b'{"flow_id": 1, "packet_length_mean": "NaN", "flow_bytes_per_s": "Infinity", "destination_port": "eighty", "label": "x"}',
+        b'{"flow_id": 2, "packet_length_mean": 3, "flow_bytes_per_s": 1.5e3, "destination_port": 80.0, "label": 5}',
+    ]
+    df = spark.createDataFrame([(0, i, bytearray(v)) for i, v in enumerate(values)], "topic_partition int, message_offset long, value binary")
+    rows = {r.flow_id: r for r in msg.decode_messages(df).collect()}
+    assert (rows[1].packet_length_mean, rows[1].flow_bytes_per_s, rows[1].destination_port, rows[1].label) == (None, None, None, "x")
+    assert (rows[2].packet_length_mean, rows[2].flow_bytes_per_s, rows[2].destination_port, rows[2].label) == (3.0, 1500.0, None, None)
+    for v, r in zip(values, sorted(rows.values(), key=lambda r: r.flow_id)):
+        assert tuple(r)[2:] == oracle.decoded(v)
