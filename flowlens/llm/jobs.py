@@ -2,12 +2,67 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowlens.llm.bpe import decode_ids, encode_texts, load_ranks
+from flowlens.llm.lines import drop_shared_lines
 from flowlens.llm.simhash import simhash_groups
+from flowlens.llm.token_files import read_token_files, write_token_files
+from flowlens.session import run_dir
 from flowlens.sources.tables import read_table
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash_groups(read_table(spark, tables_dir, "documents"))
+
+
+def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many lines it has and loses as shared ones, and a digest of what stays."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    left = drop_shared_lines(docs)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def token_files(spark: SparkSession, tables_dir: str, definition: str | None = None) -> DataFrame:
+    """Every document's place and checksum in the token files that this run writes, as read back."""
+    with open(definition or _tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as source:
+        text = source.read()
+    folder = run_dir(spark, "token-files")
+    manifest = write_token_files(read_table(spark, tables_dir, "documents"), text, folder, end_id=0)
+    read = read_token_files(spark, manifest, folder)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str, ranks: str | None = None) -> DataFrame:
+    """Per document, the number and digest of its byte-level BPE ids, and the digest of their decoding."""
+    vocabulary = load_ranks(ranks or _tokenizer_file("byte_bpe_50k.tiktoken"))
+    docs = read_table(spark, tables_dir, "documents")
+    return token_digests(decode_ids(encode_texts(docs, vocabulary), vocabulary))
+
+
+def token_digests(tokens: DataFrame) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of rows with ids and decoded bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [x.as_py() for x in batch.column(1)]
+            digests = [sha256(" ".join(map(str, x)).encode()).hexdigest() for x in ids]
+            decoded = [sha256(x.as_py()).hexdigest() for x in batch.column(2)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(len, ids), pa.int64()), pa.array(digests), pa.array(decoded)],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return tokens.select("doc_id", "ids", "decoded").mapInArrow(run, schema)
