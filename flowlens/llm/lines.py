@@ -11,8 +11,6 @@ Everything here is DataFrame expressions.
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +22,19 @@ def text_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def line_key(line: Column) -> Column:
-    """A line without ASCII white space at its ends and with A-Z lower-cased."""
-    bare = F.btrim(line, F.lit(ASCII_SPACE))
-    ascii_only = F.octet_length(bare) == F.char_length(bare)
-    # lower() also folds other letters, so it is right for plain ASCII lines only.
-    return F.when(ascii_only, F.lower(bare)).otherwise(
-        F.translate(bare, string.ascii_uppercase, string.ascii_lowercase)
-    )
+def bare_line(line: Column) -> Column:
+    """A line without ASCII white space at its ends."""
+    return F.btrim(line, F.lit(ASCII_SPACE))
+
+
+def fold_ascii(line: Column) -> Column:
+    """A text that two lines share exactly if they are equal but for the case of A-Z.
+
+    lower() also folds other letters.  Read as Latin-1, those letters are two or more
+    characters each, and lower-casing these never makes two letters equal.
+    """
+    ascii_only = F.octet_length(line) == F.char_length(line)
+    return F.lower(F.when(ascii_only, line).otherwise(F.decode(line.cast("binary"), "ISO-8859-1")))
 
 
 def shared_line_bitmaps(
@@ -46,7 +49,8 @@ def shared_line_bitmaps(
     that stay.  Words and documents that lose nothing are left out.
     """
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(text_lines(F.col(text_col))).alias("pos", "line"))
-    keyed = lines.select("id", "pos", line_key(F.col("line")).alias("key")).where(F.char_length("key") >= min_chars)
+    long = lines.select("id", "pos", bare_line(F.col("line")).alias("line")).where(F.char_length("line") >= min_chars)
+    keyed = long.select("id", "pos", fold_ascii(F.col("line")).alias("key"))
     # Two hashes with different seeds make chance collisions negligible at any size.
     hashed = keyed.select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "id", "pos")
     hashed = stored(hashed, "line-hashes")
@@ -76,13 +80,13 @@ def shared_line_bitmaps(
 
 
 def kept_lines(lines: Column, keep: Column) -> Column:
-    """The lines whose bit is set in ``keep``; all of them if it is null."""
+    """The lines whose bit is set in ``keep``."""
 
     def stays(_: Column, i: Column) -> Column:
         word = F.try_element_at(keep, F.shiftright(i, 6))
         return F.coalesce(F.getbit(word, i % 64) == 1, F.lit(True))
 
-    return F.when(keep.isNull(), lines).otherwise(F.filter(lines, stays))
+    return F.filter(lines, stays)
 
 
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -95,11 +99,11 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     # The bitmaps are the small side: hashing them spares a sort of the texts.
     joined = docs.join(keeps.hint("shuffle_hash"), F.col(id_col) == F.col("_id"), "left")
-    lines = text_lines(F.col(text_col))
+    text, keep = F.coalesce(text_col, F.lit("")), F.col("_keep")
     return joined.withColumns(
         {
-            "n_lines": F.size(lines).cast("long"),
+            "n_lines": (F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long"),
             "n_dropped": F.coalesce("_n", F.lit(0)).cast("long"),
-            text_col: F.array_join(kept_lines(lines, F.col("_keep")), "\n"),
+            text_col: F.when(keep.isNull(), text).otherwise(F.array_join(kept_lines(text_lines(text), keep), "\n")),
         }
     ).drop("_id", "_n", "_keep")
