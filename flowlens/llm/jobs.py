@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.bpe import decode_ids, encode_texts, load_ranks
+from flowlens.llm.decontaminate import benchmark_overlaps
+from flowlens.llm.disclosure import KINDS, listed, personal_spans
 from flowlens.llm.lines import drop_shared_lines
+from flowlens.llm.quality_model import fit_quality_model, score_quality
+from flowlens.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from flowlens.llm.simhash import simhash_groups
+from flowlens.llm.textstats import held_out
 from flowlens.llm.token_files import read_token_files, write_token_files
+from flowlens.llm.warc import read_warc, write_warc
 from flowlens.session import run_dir
 from flowlens.sources.tables import read_table
 
@@ -66,3 +72,43 @@ def token_digests(tokens: DataFrame) -> DataFrame:
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return tokens.select("doc_id", "ids", "decoded").mapInArrow(run, schema)
+
+
+def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's statistics and whether the quality rules keep it."""
+    docs = read_table(spark, tables_dir, "documents")
+    return apply_quality_rules(docs, fit_quality_rules(docs, read_table(spark, tables_dir, "labels")))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str, min_score: float = 0.3) -> DataFrame:
+    """Every document's quality score and predicted label, and whether it was held out from learning."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = fit_quality_model(docs, read_table(spark, tables_dir, "labels"))
+    scored = score_quality(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= min_score).cast("int").alias("predicted")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the longest overlap for each item."""
+    return benchmark_overlaps(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record in the archives that this run writes, as read back."""
+    folder = run_dir(spark, "warc")
+    manifest = write_warc(read_table(spark, tables_dir, "pages"), folder)
+    return read_warc(manifest, folder).drop("url", "payload")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the number of personal-data matches by kind and all spans, disclosing words included."""
+    found = personal_spans(read_table(spark, tables_dir, "documents"))
+    base = F.concat(*[listed(kind, F.col(kind)) for kind in KINDS])
+    return found.select(
+        "doc_id",
+        *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join(F.concat(base, listed("term", F.col("terms"))), ",").alias("spans"),
+    )
