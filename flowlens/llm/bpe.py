@@ -165,7 +165,7 @@ def decode_ids(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids")
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 column = part.column(part.schema.get_field_index(ids_col))
-                texts = [b"".join(map(token, ids.as_py() or ())) for ids in column]
+                texts = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in column]
                 columns = [part.column(part.schema.get_field_index(c)) for c in names]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.binary())], names=[*names, "decoded"])
 

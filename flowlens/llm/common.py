@@ -35,15 +35,22 @@ def shuffle_parts(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def drawn(rows: DataFrame, id_col: str, size: int) -> DataFrame:
+    """About ``size`` of the rows, or all if they are fewer: those whose id hashes low enough.
+
+    The share is set from the row count, so no task sends more than its part.
+    """
+    rows = rows.where(F.col(id_col).isNotNull())
+    share = size / max(size, rows.count())
+    return rows if share == 1 else rows.where(F.xxhash64(id_col) < int(share * 2**64) - 2**63)
+
+
 def range_bounds(ids: DataFrame, parts: int, sample: int = RANGE_SAMPLE) -> list[int]:
     """Upper bounds that cut a one-column table of ids into ``parts`` ranges of like size.
 
-    The ids with the smallest hashes form the sample, so the bounds depend on
-    the ids alone and not on how the table is stored.
+    The bounds depend on the ids alone and not on how the table is stored.
     """
-    col = ids.columns[0]
-    drawn = ids.where(F.col(col).isNotNull()).orderBy(F.xxhash64(col), F.col(col)).limit(sample)
-    values = np.array(sorted(r[0] for r in drawn.collect()), dtype=np.int64)
+    values = np.array(sorted(r[0] for r in drawn(ids, ids.columns[0], sample).collect()), dtype=np.int64)
     if len(values) == 0 or parts < 2:
         return []
     cuts = values[(np.arange(1, parts) * len(values)) // parts]

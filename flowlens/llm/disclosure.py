@@ -121,18 +121,24 @@ def disclosing_terms(
         .agg(F.count("*").alias("both"))
         .where(F.col("both") >= min_support)
     )
+    entities = around.groupBy("entity").agg(F.count_distinct("id").alias("with_entity"))
+    content = F.log(F.lit(texts.count()) / F.col("with_entity"))
+
+    def told(holding: str) -> Column:
+        return (content + F.log(F.least(F.lit(1.0), F.col("both") / F.col(holding)))) / content
+
+    # A term that stands near many entities tells little of each, whatever it does elsewhere:
+    # the documents that have it near a mention are at most all that have it.
+    near = around.select("id", F.explode("terms").alias("term")).groupBy("term").agg(F.count_distinct("id").alias("near"))
+    joint = joint.join(near, "term").join(entities, "entity").where((content > 0) & (told("near") >= generalise))
     joint = stored(joint, "entity-terms")
     candidates = joint.select("term").distinct()
     held = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     held = held.join(candidates, "term", "left_semi")
-    entities = around.groupBy("entity").agg(F.count_distinct("id").alias("with_entity"))
-    content = F.log(F.lit(texts.count()) / F.col("with_entity"))
-    told = content + F.log(F.least(F.lit(1.0), F.col("both") / F.col("with_term")))
     return (
         joint.join(held, "term")
-        .join(entities, "entity")
-        .withColumn("told", told / content)
-        .where((content > 0) & (F.col("told") >= generalise))
+        .withColumn("told", told("with_term"))
+        .where(F.col("told") >= generalise)
         .select("entity", "term", F.when(F.col("told") >= remove, "remove").otherwise("generalise").alias("action"))
     )
 

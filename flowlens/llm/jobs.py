@@ -61,9 +61,12 @@ def token_digests(tokens: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of rows with ids and decoded bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decimal: list[str] = []
         for batch in batches:
-            ids = [x.as_py() for x in batch.column(1)]
-            digests = [sha256(" ".join(map(str, x)).encode()).hexdigest() for x in ids]
+            ids = [x.values.to_numpy().tolist() for x in batch.column(1)]
+            largest = max(map(max, filter(None, ids)), default=-1)
+            decimal += map(str, range(len(decimal), largest + 1))
+            digests = [sha256(" ".join(map(decimal.__getitem__, x)).encode()).hexdigest() for x in ids]
             decoded = [sha256(x.as_py()).hexdigest() for x in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, ids), pa.int64()), pa.array(digests), pa.array(decoded)],

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import ASCII_SPACE
+from flowlens.llm.common import ASCII_SPACE, drawn
 
 WINDOW = 5
 
@@ -88,9 +88,8 @@ def held_out(id_col: str = "doc_id"):
 
 
 def labelled(docs: DataFrame, labels: DataFrame, rows: int, id_col: str = "doc_id", label_col: str = "quality") -> DataFrame:
-    """(id, text, label) of up to ``rows`` labelled documents that aren't held out, drawn by the hash of their ids."""
+    """(id, text, label) of about ``rows`` labelled documents that aren't held out, drawn by the hash of their ids."""
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(id_col))
-    drawn = known.orderBy(F.xxhash64(id_col), id_col).limit(rows)
-    drawn = drawn.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
+    sample = drawn(known, id_col, rows).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(F.broadcast(drawn), "id")  # ``rows`` bounds what is broadcast
+    return texts.join(F.broadcast(sample), "id")  # ``rows`` bounds what is broadcast

@@ -17,6 +17,7 @@ import hashlib
 import os
 import struct
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,14 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import as_uri, new_file, open_file, range_bounds, range_of, shuffle_parts, stored
+from flowlens.llm.common import as_uri, drawn, new_file, open_file, range_bounds, range_of, shuffle_parts, stored
 from flowlens.llm.pieces import ID_TYPE, SPLIT_PATTERN, Encodings, packed, pieces
 
 MAGIC = b"TOKSHRD1"
 HEADER = "<8s32sB"
 TRAILER = "<QQ8s"
 
-#: Short documents that the dictionary is trained on, and the ids taken into account per document.
+#: Documents drawn to train the dictionary, and the length up to which they count as short and take part.
 SAMPLE_DOCS, SAMPLE_CHARS = 2_000, 4_000
 DICTIONARY_BYTES = 64 << 10
 
@@ -59,7 +60,8 @@ class LibraryEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
         cut = [pieces(t, self.pattern) for t in texts]
-        new = [p for p in set().union(*cut).difference(self.known) if len(p) <= Encodings.longest]
+        new = set(filterfalse(self.known.__contains__, chain.from_iterable(cut)))
+        new = [p for p in new if len(p) <= Encodings.longest]
         if len(self.known) + len(new) > self.known.limit:
             self.known.clear()
             new = [p for p in set().union(*cut) if len(p) <= Encodings.longest]
@@ -99,7 +101,7 @@ def write_token_files(
     shards = shards or shuffle_parts(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     bounds = range_bounds(rows.select("id"), shards)
-    short = rows.where(F.length("text").between(1, SAMPLE_CHARS)).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS)
+    short = drawn(rows, "id", SAMPLE_DOCS).where(F.length("text").between(1, SAMPLE_CHARS)).orderBy("id")
     from tokenizers import Tokenizer
 
     width = 2 if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else 4
