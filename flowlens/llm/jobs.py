@@ -16,6 +16,7 @@ from flowlens.llm.disclosure import KINDS, listed, personal_spans
 from flowlens.llm.lines import drop_shared_lines
 from flowlens.llm.quality_model import fit_quality_model, score_quality
 from flowlens.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from flowlens.llm.repeats import remove_repeats
 from flowlens.llm.simhash import simhash_groups
 from flowlens.llm.textstats import held_out
 from flowlens.llm.token_files import read_token_files, write_token_files
@@ -115,3 +116,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"),
         F.array_join(F.concat(base, listed("term", F.col("terms"))), ",").alias("spans"),
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many bytes repeat earlier documents, and a digest of what stays without them."""
+    left = remove_repeats(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
