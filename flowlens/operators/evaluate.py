@@ -160,6 +160,27 @@ def compare_model_versions(
     )
 
 
+def version_cells(scores: DataFrame, key: str = FLOW_ID, version_col: str = "model_version") -> DataFrame:
+    """The four confusion cells of every model version; appended repeats of a flow count once."""
+    once = scores.select(key, version_col, "label", "prediction").dropDuplicates([key, version_col])
+    return once.groupBy(version_col).agg(*cell_aggregates())
+
+
+def version_metrics(cells: DataFrame, version_col: str = "model_version") -> DataFrame:
+    """(version, metric, value, percent), rounded, from the cells of every version."""
+    pairs = ", ".join(f"'{m}', {m}" for m in METRICS)
+    long = quality_metrics(cells).select(version_col, F.expr(f"stack({len(METRICS)}, {pairs}) AS (metric, value)"))
+    percent = F.round(F.col("value") * 100.0, 2).alias("percent")
+    return long.select(version_col, "metric", F.round("value", 4).alias("value"), percent)
+
+
+def version_confusion(cells: DataFrame, version_col: str = "model_version") -> DataFrame:
+    """(version, actual, predicted, count) from the cells of every version; absent pairs count 0."""
+    return cells.select(
+        version_col, F.expr("stack(4, 0, 0, tn, 0, 1, fp, 1, 0, fn, 1, 1, tp) AS (actual, predicted, count)")
+    )
+
+
 def flagged_by_label(scored: DataFrame, flows: DataFrame, key: str = FLOW_ID, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Per flow label: scored flows, flows predicted as attack and that share.
 

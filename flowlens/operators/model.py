@@ -36,42 +36,17 @@ class ForestSettings:
     # passes instead of re-routing rows through the trees; checkpointed every
     # 10 passes into the session's checkpoint folder.
     cache_node_ids: bool = True
-    # Execution only: memory for one task's split statistics; None sizes it
-    # from the session (see :func:`split_memory_mb`).  Less memory means fewer
-    # nodes per pass and more passes, not a different forest.
-    max_memory_mb: int | None = None
-
-
-def _size_mb(text: str) -> float:
-    units = {"k": 1 / 1024, "m": 1.0, "g": 1024.0, "t": 1024.0 * 1024}
-    t = text.strip().lower().rstrip("b")
-    if t and t[-1] in units:
-        return float(t[:-1]) * units[t[-1]]
-    return float(t) / (1024 * 1024)
-
-
-def split_memory_mb(spark: SparkSession, ceiling: int = 256, floor: int = 16) -> int:
-    """Memory per forest task for split statistics, so that concurrent tasks fit in the heap.
-
-    Tasks share an executor's heap (the driver's in local mode); a quarter of
-    each task's share of Spark's unified memory is given to the statistics.
-    """
-    conf = spark.sparkContext.getConf()
-    if spark.sparkContext.master.startswith("local"):
-        heap = _size_mb(conf.get("spark.driver.memory", "1g"))
-        cores = spark.sparkContext.defaultParallelism
-    else:
-        heap = _size_mb(conf.get("spark.executor.memory", "1g"))
-        cores = int(conf.get("spark.executor.cores", "1"))
-    share = heap * float(conf.get("spark.memory.fraction", "0.6")) / max(cores, 1)
-    return int(max(floor, min(ceiling, share / 4)))
+    # Memory for one task's split statistics.  It sets how many nodes grow in one
+    # pass, and the random feature subsets follow that order, so it is part of what
+    # determines the forest and never follows the session's heap or cores.  Four
+    # tasks at once fit a heap of 1 GB.
+    max_memory_mb: int = 64
 
 
 def forest_pipeline(
     settings: ForestSettings = ForestSettings(),
     features: Sequence[str] = FEATURE_COLUMNS,
     target: str = BINARY_LABEL,
-    max_memory_mb: int = 256,
 ) -> Pipeline:
     """Assembler and random forest as one unfitted pipeline."""
     forest = RandomForestClassifier(
@@ -86,7 +61,7 @@ def forest_pipeline(
         bootstrap=settings.bootstrap,
         cacheNodeIds=settings.cache_node_ids,
         checkpointInterval=10,
-        maxMemoryInMB=settings.max_memory_mb or max_memory_mb,
+        maxMemoryInMB=settings.max_memory_mb,
     )
     return Pipeline(stages=[feature_assembler(features), forest])
 
@@ -105,8 +80,7 @@ def train_forest(
     data = spread(complete_rows(df, features))
     if data.isEmpty():
         raise ValueError("no rows with a complete set of features to train on")
-    memory = settings.max_memory_mb or split_memory_mb(df.sparkSession)
-    fitted = forest_pipeline(settings, features, target, memory).fit(data)
+    fitted = forest_pipeline(settings, features, target).fit(data)
     assembler, forest = fitted.stages
     return PipelineModel(stages=[assembler, forest.copy()])
 

@@ -7,6 +7,8 @@ generators, which are reproducible only for the same partitioning.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +65,8 @@ def keyed_sample(df: DataFrame, fraction: float, key: str = FLOW_ID, seed: int =
         raise ValueError("fraction must lie in (0, 1]")
     if fraction >= 1.0:
         return df
-    return df.where(key_bucket(sample_salt(seed), key) < F.lit(fraction * BUCKETS))
+    # In decimals: 0.07 * 10000 is a little over 700 in binary floating point.
+    return df.where(key_bucket(sample_salt(seed), key) < F.lit(Decimal(str(fraction)) * BUCKETS))
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int = 42, key: str | None = None) -> DataFrame:

@@ -42,6 +42,11 @@ def fit_keyed(spark: SparkSession, tables_dir: str, settings: model.ForestSettin
     return KeyedFit(fitted, tagged.where("split = 'test'").drop("split"), path)
 
 
+def saved_or_fitted(spark: SparkSession, tables_dir: str, model_path: str | None) -> PipelineModel:
+    """The model saved at ``model_path``, or one fitted on the keyed training part if no path is given."""
+    return model.load_model(model_path) if model_path else fit_keyed(spark, tables_dir).model
+
+
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row describing the fitted forest and its accuracy on the keyed test part."""
     fit = fit_keyed(spark, tables_dir)
@@ -71,14 +76,14 @@ def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select(FLOW_ID, "prediction_before", "prediction_after")
 
 
-def feature_importance(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
-    """The ``k`` most important features of a forest fitted on the keyed training part."""
-    return model.feature_importance(spark, fit_keyed(spark, tables_dir).model, k)
+def feature_importance(spark: SparkSession, tables_dir: str, k: int = 15, model_path: str | None = None) -> DataFrame:
+    """The ``k`` most important features of a saved forest, or of one fitted on the keyed training part."""
+    return model.feature_importance(spark, saved_or_fitted(spark, tables_dir, model_path), k)
 
 
-def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Settings of a forest fitted on the keyed training part, read from the model."""
-    fitted = fit_keyed(spark, tables_dir).model
+def model_summary(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Settings of a saved forest, or of one fitted on the keyed training part, read from the model."""
+    fitted = saved_or_fitted(spark, tables_dir, model_path)
     return model.model_summary(spark, fitted, (1.0 - KEYED_TEST_FRACTION, KEYED_TEST_FRACTION))
 
 
