@@ -31,6 +31,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keyed_by(docs: DataFrame, table: DataFrame, id_col: str) -> tuple[DataFrame, list[str]]:
+    """``table`` with its columns renamed so that none clashes with one of ``docs``, and the new names."""
+    prefix = "_" * (1 + max((len(c) - len(c.lstrip("_")) for c in docs.columns), default=0))
+    columns = [id_col, *(c for c in table.columns if c != id_col)]
+    names = [f"{prefix}{c}" for c in columns]
+    return table.select([F.col(c).alias(n) for c, n in zip(columns, names)]), names
+
+
 def shuffle_parts(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import stored
+from flowlens.llm.common import keyed_by, stored
 
 MASKS = ("10110111", "1101100101", "1010010111")
 SPAN = max(map(len, MASKS))
@@ -213,5 +213,6 @@ def longest_overlap(a: np.ndarray, b: np.ndarray, shift: int, min_equal: float)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` without those that overlap with a benchmark item; columns stay as they are."""
-    found = benchmark_overlaps(docs, benchmark, id_col, **options).select(F.col(id_col).alias("_found")).distinct()
-    return docs.join(found, F.col(id_col) == F.col("_found"), "left_anti")
+    found = benchmark_overlaps(docs, benchmark, id_col, **options).select(id_col).distinct()
+    found, (found_id,) = keyed_by(docs, found, id_col)
+    return docs.join(found, F.col(id_col) == F.col(found_id), "left_anti")

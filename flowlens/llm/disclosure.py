@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import stored
+from flowlens.llm.common import keyed_by, stored
 
 #: Kinds in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -193,7 +193,11 @@ def sanitised(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_co
 
     Words to remove leave nothing behind.  Spans that begin inside an earlier one go with it.
     """
-    replaced = [F.transform(kind, lambda s, k=kind: F.struct(s["start"], s["end"], F.lit(f"[{k.upper()}]"))) for kind in KINDS]
+
+    def named(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.struct(s["start"], s["end"], F.lit(f"[{kind.upper()}]")))
+
+    replaced = [named(kind) for kind in KINDS]
     gone = F.transform(
         "terms",
         lambda s: F.struct(
@@ -201,7 +205,8 @@ def sanitised(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_co
         ),
     )
     parts = "array<struct<start:int,end:int,put:string>>"
-    cuts = found.select(F.col(id_col).alias("_id"), F.sort_array(F.concat(*replaced, gone).cast(parts)).alias("_cuts"))
+    cuts = found.select(id_col, F.sort_array(F.concat(*replaced, gone).cast(parts)).alias("cuts"))
+    cuts, (cuts_id, cut_spans) = keyed_by(docs, cuts, id_col)
     text = F.coalesce(text_col, F.lit(""))
 
     def add(done: Column, cut: Column) -> Column:
@@ -213,7 +218,7 @@ def sanitised(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_co
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     clean = F.aggregate(
-        "_cuts", start, add, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+        cut_spans, start, add, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
     )
-    joined = docs.join(cuts, F.col(id_col) == F.col("_id"), "left")
-    return joined.withColumn(text_col, F.when(F.size("_cuts") > 0, clean).otherwise(text)).drop("_id", "_cuts")
+    joined = docs.join(cuts, F.col(id_col) == F.col(cuts_id), "left")
+    return joined.withColumn(text_col, F.when(F.size(cut_spans) > 0, clean).otherwise(text)).drop(cuts_id, cut_spans)

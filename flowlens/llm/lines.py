@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import ASCII_SPACE, shuffle_parts, stored
+from flowlens.llm.common import ASCII_SPACE, keyed_by, shuffle_parts, stored
 
 
 def text_lines(text: Column) -> Column:
@@ -94,16 +94,15 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     A null text becomes an empty one.  Ids must be unique; other columns pass through.
     """
-    keeps = stored(shared_line_bitmaps(docs, id_col, text_col, **options), "line-bitmaps").select(
-        F.col(id_col).alias("_id"), F.col("n_dropped").alias("_n"), F.col("keep").alias("_keep")
-    )
+    keeps = stored(shared_line_bitmaps(docs, id_col, text_col, **options), "line-bitmaps")
+    keeps, (keeps_id, n, keep) = keyed_by(docs, keeps, id_col)
     # The bitmaps are the small side: hashing them spares a sort of the texts.
-    joined = docs.join(keeps.hint("shuffle_hash"), F.col(id_col) == F.col("_id"), "left")
-    text, keep = F.coalesce(text_col, F.lit("")), F.col("_keep")
+    joined = docs.join(keeps.hint("shuffle_hash"), F.col(id_col) == F.col(keeps_id), "left")
+    text, bitmap = F.coalesce(text_col, F.lit("")), F.col(keep)
     return joined.withColumns(
         {
             "n_lines": (F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long"),
-            "n_dropped": F.coalesce("_n", F.lit(0)).cast("long"),
-            text_col: F.when(keep.isNull(), text).otherwise(F.array_join(kept_lines(text_lines(text), keep), "\n")),
+            "n_dropped": F.coalesce(n, F.lit(0)).cast("long"),
+            text_col: F.when(bitmap.isNull(), text).otherwise(F.array_join(kept_lines(text_lines(text), bitmap), "\n")),
         }
-    ).drop("_id", "_n", "_keep")
+    ).drop(keeps_id, n, keep)

@@ -30,7 +30,7 @@ STRETCH = 64
 #: Bytes hashed at once; longer texts are taken in overlapping parts.
 PART = 1 << 20
 #: Stretches that a task packs at once.
-PACKED = 1_000_000
+PACKED = 250_000
 RECORD = np.dtype([("key", "<u4"), ("content", "<u8"), ("id", "<i8"), ("start", "<u4"), ("more", "u1")])
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -176,7 +176,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts as given.  Ids must be unique; null texts are empty, and texts shorter than
     ``LENGTH`` bytes stay whole.
     """
-    parts = shuffle_parts(docs.sparkSession)
+    parts = 2 * shuffle_parts(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
     packed = "part int, key binary, content binary, id binary, start binary, more binary"

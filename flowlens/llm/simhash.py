@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import stored
+from flowlens.llm.common import keyed_by, stored
 from flowlens.llm.components import components
 
 BITS = 64
@@ -229,5 +229,5 @@ def simhash_groups(
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with only the smallest id of each near-duplicate group; columns stay as they are."""
     groups = simhash_groups(docs, id_col, text_col, **options)
-    kept = groups.where(F.col("component_id") == F.col(id_col)).select(F.col(id_col).alias("_kept"))
-    return docs.join(kept, F.col(id_col) == F.col("_kept"), "left_semi")
+    kept, (kept_id,) = keyed_by(docs, groups.where(F.col("component_id") == F.col(id_col)).select(id_col), id_col)
+    return docs.join(kept, F.col(id_col) == F.col(kept_id), "left_semi")
