@@ -118,7 +118,8 @@ class Encoder:
         self.known = Encodings(self._piece)
 
     def _piece(self, text: str) -> bytes:
-        matches = self.pattern.findall(text)
+        # A word of letters, with or without a space before it, is one match: no need to search.
+        matches = () if text[text[:1] == " " :].isalpha() else self.pattern.findall(text)
         if len(matches) > 1:
             return b"".join(map(self.known.__getitem__, matches))
         token = text.encode()
