@@ -39,17 +39,24 @@ DICTIONARY_BYTES = 64 << 10
 
 
 class LibraryEncoder:
-    """Encodes texts with a tokenizer file of the tokenizers library, without adding special tokens.
+    """Encodes texts with a byte-level tokenizer file of the tokenizers library, without adding special tokens.
 
     Recurring pieces are encoded once; the library gets all new pieces of a batch together.
     """
 
+    #: New words that are encoded as one text, as each call has a cost of its own.
+    together = 2_000
+
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has its own core, not the machine
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # In a byte-level vocabulary every character of a token stands for one byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.known = Encodings(lambda piece: self._encode([piece])[0])
 
@@ -57,6 +64,14 @@ class LibraryEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [packed(e.ids) for e in found]
 
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The packed ids of words that begin with a space, cut out of those of the joined words by their bytes."""
+        groups = [words[i : i + self.together] for i in range(0, len(words), self.together)]
+        for group, ids in zip(groups, self._encode(["".join(g) for g in groups])):
+            done = np.cumsum(self.token_bytes[np.frombuffer(ids, ID_TYPE)])
+            ends = 4 * (1 + np.searchsorted(done, np.cumsum([len(w.encode()) for w in group])))
+            yield from (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
         cut = [pieces(t, self.pattern) for t in texts]
@@ -65,7 +80,10 @@ class LibraryEncoder:
         if len(self.known) + len(new) > self.known.limit:
             self.known.clear()
             new = [p for p in set().union(*cut) if len(p) <= Encodings.longest]
-        self.known.update(zip(new, self._encode(new)))
+        words = [p for p in new if p[:1] == " " and not p[1:2].isspace() and not p[-1:].isspace()]
+        self.known.update(zip(words, self._encode_words(words)))
+        rest = list(set(new).difference(words))
+        self.known.update(zip(rest, self._encode(rest)))
         return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
 
 
