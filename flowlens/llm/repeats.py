@@ -6,8 +6,10 @@ compare all strings of all documents would multiply the corpus; two rounds avoid
 1.  Neighbouring strings share their smallest gram hash, so a text falls into
     stretches of strings with one such key, about one stretch per 16 bytes.
     Stretches meet by key.  Where whole stretches are equal, all their strings are.
-2.  Only stretches that share a key with a different stretch of another document,
-    as at the edges of a repeated passage, send their single strings to be compared.
+2.  A string held by two different stretches, as at the edge of a repeated passage,
+    has at least ``CONTEXT`` bytes on one side of the gram that gave the key.  Only
+    stretches that agree with another document's on such a side send their single
+    strings to be compared.
 
 Stretches travel as packed arrays, a few rows per task and shuffle partition.
 """
@@ -15,24 +17,31 @@ Stretches travel as packed arrays, a few rows per task and shuffle partition.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import shuffle_parts, stored
+from flowlens.llm.common import shuffle_parts
 
 LENGTH, GRAM = 50, 20
+#: Grams in a string, and the bytes that a string has at least before or after any one of them.
+GRAMS = LENGTH - GRAM + 1
+CONTEXT = (LENGTH - GRAM) // 2
 #: Strings that one stretch may hold, which bounds stretches in monotonous texts.
 STRETCH = 64
 #: Bytes hashed at once; longer texts are taken in overlapping parts.
-PART = 1 << 20
+PART = 1 << 17
 #: Stretches that a task packs at once.
 PACKED = 250_000
-RECORD = np.dtype([("key", "<u4"), ("content", "<u8"), ("id", "<i8"), ("start", "<u4"), ("more", "u1")])
+RECORD = np.dtype(
+    [("key", "<u4"), ("content", "<u8"), ("id", "<i8"), ("start", "<u4"), ("more", "u1"), ("before", "<u2"), ("after", "<u2")]
+)
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: The bits kept of a smallest hash.  Its high bits are mostly 0 and would crowd the first partitions.
+KEY = np.uint64(0xFFFFFFFF)
 
 
 @cache
@@ -62,13 +71,27 @@ class Hashes:
 
     def keys(self) -> np.ndarray:
         """For every string of ``LENGTH`` bytes, the smallest hash of its grams."""
-        n = len(self.sums) - GRAM
-        least, width, wanted = self.at(slice(0, n), slice(GRAM, None)), 1, LENGTH - GRAM + 1
-        while width * 2 <= wanted:
+        self.grams = self.at(slice(0, len(self.sums) - GRAM), slice(GRAM, None))
+        least, width = self.grams, 1
+        while width * 2 <= GRAMS:
             least, width = np.minimum(least[:-width], least[width:]), width * 2
-        rest = wanted - width
+        rest = GRAMS - width
         return np.minimum(least[: len(least) - rest], least[rest:])
 
+    def contexts(self, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Odd hashes of the key's gram with the bytes before and after it, for stretches of ``keys``.
+
+        Both are 0 where a stretch holds that gram more than once, so that its place is not certain.
+        """
+        steps = np.arange(2 * GRAMS - 1)
+        near = self.grams[np.minimum(starts[:, None] + steps, len(self.grams) - 1)]
+        same = (near == keys[starts][:, None]) & (steps < (sizes + GRAMS - 1)[:, None])
+        sure = (same.sum(axis=1) == 1) & (sizes <= GRAMS)
+        gram = starts + same.argmax(axis=1)
+        before = self.at(np.maximum(gram - CONTEXT, 0), gram + GRAM)
+        after = self.at(gram, np.minimum(gram + GRAM + CONTEXT, len(self.sums) - 1))
+        return tuple(np.where(sure, (x >> np.uint64(48)) | np.uint64(1), np.uint64(0)) for x in (before, after))
+
 
 def _parts(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
     """Parts of a text that together hold every string of ``LENGTH`` bytes once."""
@@ -90,8 +113,9 @@ def stretches(doc_id: int, text: bytes) -> Iterator[np.ndarray]:
             new = np.repeat(new, pieces) + within * STRETCH
             sizes = np.diff([*new, len(keys)])
         found = np.empty(len(new), RECORD)
-        found["key"], found["id"], found["start"], found["more"] = keys[new] >> np.uint64(32), doc_id, new + at, sizes - 1
+        found["key"], found["id"], found["start"], found["more"] = keys[new] & KEY, doc_id, new + at, sizes - 1
         found["content"] = hashes.at(new, new + sizes - 1 + LENGTH) + sizes.astype(np.uint64)
+        found["before"], found["after"] = hashes.contexts(keys, new, sizes)
         yield found
 
 
@@ -105,7 +129,7 @@ def strings(doc_id: int, text: bytes, starts: np.ndarray, more: np.ndarray) -> I
         where = np.repeat(starts[here] - at - np.cumsum(size) + size, size) + np.arange(size.sum())
         hashes = Hashes(data)
         found = np.zeros(len(where), RECORD)
-        found["key"], found["id"], found["start"] = hashes.keys()[where] >> np.uint64(32), doc_id, where + at
+        found["key"], found["id"], found["start"] = hashes.keys()[where] & KEY, doc_id, where + at
         found["content"] = hashes.at(where, where + LENGTH)
         yield found
 
@@ -136,26 +160,44 @@ def _packed(records: Iterator[np.ndarray], parts: int) -> Iterator[pa.RecordBatc
         yield rows()
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of all records of a partition: those an earlier document has too, and those with unequal company."""
+def _differing(group: np.ndarray, content: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which records share their group with unequal content and with another document."""
+    if not len(group):
+        return np.zeros(0, bool)
+    order = np.argsort(group, kind="stable")
+    new = np.concatenate(([True], np.diff(group[order]) != 0))
+    groups, mixed = np.flatnonzero(new), True
+    for values in (content[order], ids[order]):
+        mixed = mixed & (np.minimum.reduceat(values, groups) != np.maximum.reduceat(values, groups))
+    found = np.empty(len(group), bool)
+    found[order] = mixed[np.cumsum(new) - 1]
+    return found
+
+
+def _meet(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+    """Of all records of a partition: those an earlier document has too.
+
+    Of ``whole`` stretches also those that may share a string with a different one, as open.
+    """
     columns: dict[str, list[np.ndarray]] = {name: [] for name in RECORD.names}
     for batch in batches:
         for name, column in zip(RECORD.names, batch.columns[1:]):
             columns[name] += [np.frombuffer(x.as_py(), RECORD[name]) for x in column]
     if not columns["key"]:
         return
-    key, content, ids, start, more = (np.concatenate(columns.pop(name)) for name in RECORD.names)
+    key, content, ids, start, more, before, after = (np.concatenate(columns.pop(name)) for name in RECORD.names)
     order = np.lexsort((ids, content, key))
     key, content, ids = key[order], content[order], ids[order]
-    new_key = np.concatenate(([True], key[1:] != key[:-1]))
-    new_content = new_key | np.concatenate(([True], content[1:] != content[:-1]))
-    first = np.flatnonzero(new_content)
-    repeated = ids > ids[first][np.cumsum(new_content) - 1]
-    group, groups = np.cumsum(new_key) - 1, np.flatnonzero(new_key)
-    mixed = (np.add.reduceat(new_content, groups, dtype=np.int64) > 1) & (
-        np.minimum.reduceat(ids, groups) != np.maximum.reduceat(ids, groups)
-    )
-    open_ = ~repeated & mixed[group]
+    new_content = np.concatenate(([True], (key[1:] != key[:-1]) | (content[1:] != content[:-1])))
+    repeated = ids > ids[np.flatnonzero(new_content)][np.cumsum(new_content) - 1]
+    # The first holder of a content stands for all that repeat it.
+    left = np.flatnonzero(~repeated & whole)
+    left = left[_differing(key[left], content[left], ids[left])]
+    open_ = np.zeros(len(key), bool)
+    open_[left] = np.isin(key[left], key[left][before[order[left]] == 0])
+    for side in (before, after):
+        group = (key[left].astype(np.uint64) << np.uint64(16)) | side[order[left]]
+        open_[left] |= _differing(group, content[left], ids[left])
     told = np.flatnonzero(repeated | open_)
     for at in range(0, len(told), 100_000):
         rows = told[at : at + 100_000]
@@ -163,9 +205,9 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*map(pa.array, values)], names=["id", "start", "more", "open"])
 
 
-def _met(packed: DataFrame, parts: int, name: str) -> DataFrame:
-    met = packed.repartitionById(parts, "part").mapInArrow(_meet, "id long, start long, more int, open boolean")
-    return stored(met, name)
+def _met(packed: DataFrame, parts: int, whole: bool) -> DataFrame:
+    schema = "id long, start long, more int, open boolean"
+    return packed.repartitionById(parts, "part").mapInArrow(partial(_meet, whole=whole), schema)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,13 +215,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns ``id_col``, n_bytes, n_removed, n_spans (unbroken removed runs) and kept,
     the bytes that stay, which may cut a character.  All strings are judged on the
-    texts as given.  Ids must be unique; null texts are empty, and texts shorter than
+    texts as given.  Ids must be unique, and documents without one are left out, as
+    none is earlier or later than they are; null texts are empty, and texts shorter than
     ``LENGTH`` bytes stay whole.
     """
     parts = 2 * shuffle_parts(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
-    packed = "part int, key binary, content binary, id binary, start binary, more binary"
+    # Filtered here, and not by the inner join alone, so that both joins read one shuffle of the texts.
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")).where("id is not null")
+    packed = ", ".join(["part int", *(f"{name} binary" for name in RECORD.names)])
 
     def all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
@@ -197,10 +241,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         both = found.groupBy("id").agg(F.collect_list(F.struct("start", "more")).alias("s"))
         return both.select("id", F.col("s.start").alias("starts"), F.col("s.more").alias("more")).hint("shuffle_hash")
 
-    whole = _met(texts.mapInArrow(all_stretches, packed), parts, "repeated-stretches")
+    whole = _met(texts.mapInArrow(all_stretches, packed), parts, whole=True)
     unsure = texts.join(lists(whole.where("open")), "id").select("id", "text", "starts", "more")
-    single = _met(unsure.mapInArrow(open_strings, packed), parts, "repeated-strings")
-    repeated = whole.where("not open").union(single.where("not open"))
+    single = _met(unsure.mapInArrow(open_strings, packed), parts, whole=False)
+    repeated = whole.where("not open").union(single)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
