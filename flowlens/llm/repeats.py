@@ -134,6 +134,16 @@ def strings(doc_id: int, text: bytes, starts: np.ndarray, more: np.ndarray) -> I
         yield found
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, all first bytes first, so that the shuffle compresses their equal high bytes."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _packed(records: Iterator[np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
     """Records as one row of columns per shuffle partition, whenever enough have gathered."""
 
@@ -144,7 +154,7 @@ def _packed(records: Iterator[np.ndarray], parts: int) -> Iterator[pa.RecordBatc
         table, cuts = table[order], np.searchsorted(part[order], np.arange(parts + 1))
         full = np.flatnonzero(np.diff(cuts))
         columns = [
-            pa.array([np.ascontiguousarray(table[name][cuts[p] : cuts[p + 1]]).tobytes() for p in full], pa.binary())
+            pa.array([_planes(table[name][cuts[p] : cuts[p + 1]]) for p in full], pa.binary())
             for name in RECORD.names
         ]
         return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *columns], names=["part", *RECORD.names])
@@ -182,7 +192,7 @@ def _meet(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordB
     columns: dict[str, list[np.ndarray]] = {name: [] for name in RECORD.names}
     for batch in batches:
         for name, column in zip(RECORD.names, batch.columns[1:]):
-            columns[name] += [np.frombuffer(x.as_py(), RECORD[name]) for x in column]
+            columns[name] += [_from_planes(x.as_py(), RECORD[name]) for x in column]
     if not columns["key"]:
         return
     key, content, ids, start, more, before, after = (np.concatenate(columns.pop(name)) for name in RECORD.names)
