@@ -19,6 +19,22 @@ def utf8_text(value: Column | str) -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
+
+
+def json_object_text(text: Column) -> Column:
+    """The text if it is one JSON object and nothing else, or null.
+
+    Spark's parsers stop at the end of the first value and take single quotes and a
+    bare NaN.  Text after the object breaks at least one of the two wrappings: a
+    closing bracket the object, a closing brace the array, anything else both.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"_": '), text, F.lit("}"))))
+    bad = F.from_json(text, "_bad string, _none string", _STRICT).getField("_bad")
+    return F.when(F.json_object_keys(text).isNotNull() & (in_array == 1) & (in_object == 1) & bad.isNull(), text)
+
+
 def variant_type(v: Column) -> Column:
     """The JSON type of a VARIANT value: 'STRING', 'BIGINT', 'DOUBLE', 'DECIMAL(p,s)', 'OBJECT<...>', 'VOID', ..."""
     return F.schema_of_variant(v)
@@ -77,9 +93,9 @@ def decode_json(df: DataFrame, text: Column, schema: T.StructType, keep: Sequenc
 
     A null, malformed or non-object text gives null in every field.  A field
     whose JSON value is absent, null or of the wrong type is null by itself;
-    keys match case-sensitively and unknown keys are ignored.  The text is
-    parsed once, in its own projection, and the fields are read from it.
+    keys match case-sensitively and unknown keys are ignored.  The fields are
+    parsed together, in a projection of their own, once the text has been checked.
     """
-    staged = df.select(*keep, F.from_json(text, lenient_schema(schema)).alias("_parsed"))
+    staged = df.select(*keep, F.from_json(json_object_text(text), lenient_schema(schema)).alias("_parsed"))
     parsed = F.col("_parsed")
     return staged.select(*keep, *[typed_field(parsed, f) for f in schema.fields])

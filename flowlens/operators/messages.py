@@ -17,6 +17,7 @@ from flowlens.functions.json import (
     is_json_integer,
     is_json_number,
     is_json_string,
+    json_object_text,
     lenient_schema,
     typed_field,
     utf8_text,
@@ -139,19 +140,18 @@ def classify_messages(messages: DataFrame, schema: T.StructType = UNIFIED_SCHEMA
     can.  In order: 'null_value', 'invalid_utf8', 'malformed_json' (not a JSON
     object), 'missing_label' (no string under 'label'), 'bad_type' (a non-null
     key field of the wrong JSON type: numbers for the id and the features, a
-    string for the capture file).  Each value is repaired and parsed once;
-    every check and field reads that parse.
+    string for the capture file).
     """
     keys = ("topic_partition", "message_offset")
     checked = T.StructType([T.StructField(n, T.VariantType()) for n in (*_NUMERIC_FIELDS, "capture_file", LABEL)])
     staged = messages.select(
         *keys, "value",
         F.is_valid_utf8(F.col("value").cast("string")).alias("_utf8"),
-        utf8_text("value").alias("_text"),
+        json_object_text(utf8_text("value")).alias("_text"),
     )
     staged = staged.select(
         *keys, "value", "_utf8",
-        F.json_object_keys("_text").isNotNull().alias("_object"),
+        F.col("_text").isNotNull().alias("_object"),
         F.from_json("_text", checked).alias("_checked"),
         F.from_json("_text", lenient_schema(schema)).alias("_parsed"),
     )
@@ -180,7 +180,7 @@ def envelope(messages: DataFrame) -> DataFrame:
     _ingest_ts only when it is a JSON number.
     """
     fields = T.StructType([T.StructField(n, T.VariantType()) for n in (ROW_INDEX, INGEST_TS, FLOW_ID)])
-    staged = messages.select("topic_partition", "message_offset", F.from_json(message_text(), fields).alias("_env"))
+    staged = messages.select("topic_partition", "message_offset", F.from_json(json_object_text(message_text()), fields).alias("_env"))
     idx, ts, fid = (F.col("_env").getField(n) for n in (ROW_INDEX, INGEST_TS, FLOW_ID))
     return staged.select(
         "topic_partition",
@@ -267,7 +267,7 @@ def audit_messages(messages: DataFrame, n: int = 3) -> DataFrame:
     total = messages.select(F.count(F.lit(1))).scalar()
     first = messages.orderBy("topic_partition", "message_offset").limit(n)
     fields = T.StructType([T.StructField(k, T.VariantType()) for k in (LABEL, "destination_port", INGEST_TS)])
-    staged = first.select("topic_partition", "message_offset", F.from_json(utf8_text("value"), fields).alias("_m"))
+    staged = first.select("topic_partition", "message_offset", F.from_json(json_object_text(utf8_text("value")), fields).alias("_m"))
     label, port, ts = (F.col("_m").getField(k) for k in (LABEL, "destination_port", INGEST_TS))
     return staged.select(
         "topic_partition",
@@ -283,7 +283,7 @@ def _timed(messages: DataFrame) -> DataFrame:
     """Partition, broker time (also as epoch seconds) and the numeric send time of each message."""
     fields = T.StructType([T.StructField(INGEST_TS, T.VariantType())])
     staged = messages.select(
-        "topic_partition", "broker_ts", F.from_json(message_text(), fields).getField(INGEST_TS).alias("_ts")
+        "topic_partition", "broker_ts", F.from_json(json_object_text(message_text()), fields).getField(INGEST_TS).alias("_ts")
     )
     return staged.select(
         "topic_partition",

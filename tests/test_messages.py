@@ -59,6 +59,21 @@ def test_quarantine_on_made_up_messages(spark):
     assert got == [oracle.reason(v) for _, v in rows]
 
 
+def test_only_whole_json_objects_are_read(spark):
+    # Made-up message texts for the test: the first three are objects, the rest are not.
+    body = '"label": "BENIGN", "flow_id": 5, "_dataset_row_index": 1'
+    good = ["{%s}" % body, " {%s} \n" % body, '{%s, "extra": 1, "extra": 2}' % body]
+    bad = ["{%s}%s" % (body, tail) for tail in (" tail", "]", "}", ",", "{}", "]}", "}]")]
+    bad += ["{%s, 'extra': 1}" % body, '{%s, "extra": NaN}' % body, "{%s" % body, "[{%s}]" % body, "7", ""]
+    rows = [(0, n, bytearray(t.encode())) for n, t in enumerate(good + bad)]
+    df = spark.createDataFrame(rows, "topic_partition int, message_offset long, value binary")
+    want = [True] * len(good) + [False] * len(bad)
+    assert [r.flow_id == 5 for r in msg.decode_messages(df).orderBy("message_offset").collect()] == want
+    assert [r.flow_id == 5 for r in msg.envelope(df).orderBy("message_offset").collect()] == want
+    reasons = [r.reason for r in msg.classify_messages(df).orderBy("message_offset").collect()]
+    assert reasons == [None if ok else "malformed_json" for ok in want]
+
+
 def test_dedupe_keeps_first_send(spark, odd, raw):
     best = {}
     for r in raw:
