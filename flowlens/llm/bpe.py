@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,32 +79,33 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ranks of the tokens that ``piece`` merges into; every single byte must have one."""
-    n = len(piece)
+    n, rank_of = len(piece), ranks.get
     # Node i covers piece[i:after[i]]; after[i] is the next node, before[i] the one to its left.
     after, before = list(range(1, n + 2)), list(range(-1, n))
-    # pair[i] is the rank of node i with the next one, None if they don't merge.
-    pair = list(map(ranks.get, [piece[i : i + 2] for i in range(n - 1)]))
-    pair += (None, None)
-    # A heap entry is rank and node in one number, which orders by rank, then from the left.
-    heap = [r * n + i for i, r in enumerate(pair) if r is not None]
+    # pair[i] is the heap entry of node i with the next one, -1 if they don't merge.
+    # An entry is rank and node in one number, which orders by rank, then from the left.
+    pair = [-1 if (rank := rank_of(piece[i : i + 2])) is None else rank * n + i for i in range(n - 1)]
+    heap = [entry for entry in pair if entry >= 0]
     heapify(heap)
+    pair += (-1, -1)
     while heap:
-        rank, i = divmod(heappop(heap), n)
-        if pair[i] != rank:
+        entry = heappop(heap)
+        i = entry % n
+        if pair[i] != entry:
             continue  # one of the two nodes has merged since
         middle = after[i]
         end = after[i] = after[middle]
         before[end] = i
-        pair[middle] = pair[i] = None
-        if end < n:
-            r = pair[i] = ranks.get(piece[i : after[end]])
-            if r is not None:
-                heappush(heap, r * n + i)
+        pair[middle] = pair[i] = -1
+        if end < n and (rank := rank_of(piece[i : after[end]])) is not None:
+            pair[i] = entry = rank * n + i
+            heappush(heap, entry)
         if i:
             left = before[i]
-            r = pair[left] = ranks.get(piece[left:end])
-            if r is not None:
-                heappush(heap, r * n + left)
+            pair[left] = -1
+            if (rank := rank_of(piece[left:end])) is not None:
+                pair[left] = entry = rank * n + left
+                heappush(heap, entry)
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : after[i]]])
@@ -130,6 +133,12 @@ class Encoder:
         return np.frombuffer(b"".join(map(self.known.__getitem__, pieces(text, self.pattern))), dtype=ID_TYPE)
 
 
+@lru_cache(maxsize=1)
+def _encoder(table: Broadcast, pattern: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that later tasks find its pieces known."""
+    return Encoder(*table.value, pattern)
+
+
 def encode_texts(
     docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
@@ -141,7 +150,7 @@ def encode_texts(
     table = docs.sparkSession.sparkContext.broadcast((RankTable(ranks), ranks))  # as large as the vocabulary file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*table.value, pattern)
+        encoder = _encoder(table, pattern)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 ids = [encoder.encode(t.as_py() or "") for t in part.column(1)]

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from hashlib import sha256
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,22 +57,13 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str, ranks: str | None
 
 def token_digests(tokens: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of rows with ids and decoded bytes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decimal: list[str] = []
-        for batch in batches:
-            ids = [x.values.to_numpy().tolist() for x in batch.column(1)]
-            largest = max(map(max, filter(None, ids)), default=-1)
-            decimal += map(str, range(len(decimal), largest + 1))
-            digests = [sha256(" ".join(map(decimal.__getitem__, x)).encode()).hexdigest() for x in ids]
-            decoded = [sha256(x.as_py()).hexdigest() for x in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, ids), pa.int64()), pa.array(digests), pa.array(decoded)],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return tokens.select("doc_id", "ids", "decoded").mapInArrow(run, schema)
+    decimal = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(decimal.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

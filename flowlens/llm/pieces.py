@@ -40,7 +40,7 @@ class Encodings(dict):
     #: Longer pieces seldom recur and would take the memory of many short ones.
     longest = 64
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 1_500_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 1_000_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 

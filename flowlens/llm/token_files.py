@@ -17,12 +17,14 @@ import hashlib
 import os
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,6 +89,13 @@ class LibraryEncoder:
         return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
 
 
+@lru_cache(maxsize=1)
+def _tools(shared: Broadcast) -> tuple[LibraryEncoder, zstandard.ZstdCompressor]:
+    """One encoder and compressor for all tasks that a Python worker runs, so that later tasks find its pieces known."""
+    definition, trained = shared.value
+    return LibraryEncoder(definition), _compressor(trained)
+
+
 def _serialized(ids: bytes, width: int) -> bytes:
     return np.frombuffer(ids, dtype=ID_TYPE).astype(f"<u{width}").tobytes()
 
@@ -131,8 +140,7 @@ def write_token_files(
     tail = packed([] if end_id is None else [end_id])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = LibraryEncoder(shared.value[0])
-        compressor = _compressor(shared.value[1])
+        encoder, compressor = _tools(shared)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 ids = [found + tail for found in encoder.encode([t or "" for t in part.column(2).to_pylist()])]
