@@ -84,18 +84,21 @@ def slice_rows(indexed: DataFrame, skip: int = 0, limit: int | None = None, inde
     return indexed.where(cond)
 
 
-def ingest_time() -> Column:
-    """Epoch seconds of the query's start, with microseconds, as a double."""
-    return (F.unix_micros(F.current_timestamp()) / F.lit(1_000_000.0)).cast("double")
+def stamp_send_time(df: DataFrame) -> DataFrame:
+    """Add each row's own send time: epoch seconds, to the millisecond, when its task handles it."""
+    millis = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis"))
+    return df.withColumn(INGEST_TS, millis.cast("double") / F.lit(1000.0))
 
 
 def encode_messages(indexed: DataFrame, index: str = ROW_INDEX) -> DataFrame:
     """Position and one JSON object per row: every column, the send time and the position.
 
-    Nulls are written as JSON null, never omitted.
+    Rows that have no send time yet get one.  Nulls are written as JSON null, never omitted.
     """
-    body = [F.col(f"`{c}`") for c in indexed.columns if c != index]
-    payload = F.struct(*body, ingest_time().alias(INGEST_TS), F.col(index))
+    if INGEST_TS not in indexed.columns:
+        indexed = stamp_send_time(indexed)
+    body = [F.col(f"`{c}`") for c in indexed.columns if c not in (index, INGEST_TS)]
+    payload = F.struct(*body, F.col(INGEST_TS), F.col(index))
     return indexed.select(index, F.to_json(payload, {"ignoreNullFields": "false"}).alias("value"))
 
 

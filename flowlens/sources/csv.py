@@ -69,15 +69,26 @@ def scan_csv(
     """Read headed CSV files, one at a time, into one DataFrame.
 
     With a schema, every file is read with it (no inference pass, so each file
-    is scanned once).  Without one, types are inferred per file, names are
+    is scanned once).  A file whose header has the schema's names, ignoring
+    case, is matched by name, whatever their order; other headers are matched by
+    position and must then be alike in all such files.  Without a schema, types are inferred per file, names are
     trimmed and de-duplicated, and the files are aligned by name; an integer
     column meeting a double column widens to double.
     """
-    frames = []
+    frames, by_position = [], {}
     for path in paths:
         reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
         if schema is not None:
-            df = reader.schema(schema).csv(path)
+            header = clean_column_names(spark.read.option("header", True).csv(path).columns)
+            fields = {f.name.lower(): f for f in schema.fields}
+            found = [name.lower() for name in header]
+            if set(found) == set(fields):
+                df = reader.schema(T.StructType([fields[name] for name in found])).csv(path).select(schema.fieldNames())
+            else:
+                by_position[tuple(found)] = path
+                if len(by_position) > 1 or len(found) != len(fields):
+                    raise ValueError(f"the columns of {', '.join(by_position.values())} can't be matched with the schema")
+                df = reader.schema(schema).csv(path)
         else:
             df = reader.option("inferSchema", True).csv(path)
             df = df.toDF(*clean_column_names(df.columns))

@@ -61,3 +61,15 @@ def test_tag_source_from_file_metadata(spark, capture_files):
     df = tag_source(spark.read.option("header", True).csv(paths[:2]))
     got = {r.capture_file for r in df.select("capture_file").distinct().collect()}
     assert got == {os.path.basename(p) for p in paths[:2]}
+
+
+def test_columns_match_the_schema_by_name(spark, scratch):
+    texts = {"xy.csv": "x, y\n1,2\n", "yx.csv": "Y,x\n4,3\n", "other.csv": "a,b\n5,6\n", "swapped.csv": "b,a\n8,7\n"}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    schema = T._parse_datatype_string("x int, y int")
+    rows = scan_csv(spark, [f"{scratch}/{n}" for n in ("yx.csv", "xy.csv", "other.csv")], schema).collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 2, "xy.csv"), (3, 4, "yx.csv"), (5, 6, "other.csv")]
+    with pytest.raises(ValueError, match="swapped.csv"):
+        scan_csv(spark, [f"{scratch}/other.csv", f"{scratch}/swapped.csv"], schema)

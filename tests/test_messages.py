@@ -281,3 +281,20 @@ def test_words_under_number_keys_decode_to_null(spark):
     assert (rows[2].packet_length_mean, rows[2].flow_bytes_per_s, rows[2].destination_port, rows[2].label) == (3.0, 1500.0, None, None)
     for v, r in zip(values, sorted(rows.values(), key=lambda r: r.flow_id)):
         assert tuple(r)[2:] == oracle.decoded(v)
+
+
+def test_each_run_returns_its_own_messages(spark, odd, scratch):
+    from flowlens.sources.topic import read_messages, text_topic
+
+    topic = text_topic(f"{scratch}/shared-topic")
+    for skip in (0, 40, 40):
+        sent = replay.publish_flow_messages(spark, odd, skip=skip, limit=40, topic=topic)
+        assert sorted(r._dataset_row_index for r in sent.collect()) == list(range(skip, skip + 40))
+    assert read_messages(spark, topic).count() == 120
+
+
+def test_replay_from_a_folder_with_special_characters(spark, scratch):
+    path = f"{scratch}/flows 100% new"
+    spark.range(90).withColumnRenamed("id", "flow_id").repartition(6).write.parquet(path)
+    chunk = replay.indexed_table_chunk(spark, path, 20, 30)
+    assert sorted(r._dataset_row_index for r in chunk.collect()) == list(range(20, 50))
