@@ -7,8 +7,8 @@ an entity e is their pointwise mutual information, log p(e | t) / p(e); all ther
 to tell is the entity's information content, -log p(e).  Terms that tell more than a
 set share of it are generalised to a placeholder, or removed above a higher share.
 
-p(e | t) is estimated from whole-corpus counts: texts around mentions of e that hold
-t, over documents that hold t.  Copies of one surrounding text count once.
+p(e | t) is estimated from whole-corpus counts: documents that hold t near a mention
+of e, over documents that hold t.  Copies count in both, so they don't change it.
 
 Everything here is DataFrame expressions.
 """
@@ -100,13 +100,12 @@ def disclosing_terms(
     """(entity, term, action): terms that tell at least ``generalise`` of an entity.
 
     ``texts`` has id and text; ``found`` has id and mentions, an array of (entity,
-    before, after).  A term needs ``min_support`` different surroundings of the entity.
+    before, after).  A term needs ``min_support`` documents that have it near the entity.
     """
     mentions = found.select("id", F.explode("mentions").alias("m")).select("id", "m.*")
     around = mentions.select(
         "id",
         "entity",
-        F.xxhash64("before", "after").alias("surroundings"),
         # The outermost words may be cut, so they are left out.
         F.array_distinct(
             F.concat(
@@ -115,7 +114,7 @@ def disclosing_terms(
         ).alias("terms"),
     )
     joint = (
-        around.select("entity", "surroundings", F.explode("terms").alias("term"))
+        around.select("entity", "id", F.explode("terms").alias("term"))
         .distinct()
         .groupBy("entity", "term")
         .agg(F.count("*").alias("both"))

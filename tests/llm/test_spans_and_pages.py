@@ -60,6 +60,14 @@ def test_terms_that_give_an_address_away(spark):
     assert personal_spans(docs.limit(0)).count() == 0
 
 
+def test_copies_do_not_hide_a_telling_name(spark):
+    """A made-up name and address stand together in 6 texts, one of which has 50 copies."""
+    texts = [f"{'word ' * i}Quillfeather q@mail.example{' other' * i}" for i in range(1, 7)] + ["word other"] * 300
+    rows = list(enumerate(texts + texts[:1] * 50))
+    terms = {r.doc_id: [s.value for s in r.terms] for r in personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert terms == {i: ["Quillfeather"] if "@" in text else [] for i, text in rows}
+
+
 def test_overlaps_tolerate_replaced_words(spark):
     random.seed(2)
 
