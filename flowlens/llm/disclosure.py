@@ -1,14 +1,14 @@
 """Personal data in texts: patterns, and the terms that give it away.
 
 Patterns find e-mail and IP addresses, card and phone numbers.  Taking these out is
-not enough if a name or a job title that stands next to an address everywhere in the
+not enough if a name or a job title that occurs with an address everywhere in the
 corpus stays in: it still tells which address it was.  How much a term t tells about
 an entity e is their pointwise mutual information, log p(e | t) / p(e); all there is
 to tell is the entity's information content, -log p(e).  Terms that tell more than a
 set share of it are generalised to a placeholder, or removed above a higher share.
 
-p(e | t) is estimated from whole-corpus counts: documents that hold t near a mention
-of e, over documents that hold t.  Copies count in both, so they don't change it.
+p(e | t) is estimated from whole-corpus counts: documents that hold both,
+over documents that hold t.  Copies count in both, so they don't change it.
 
 Everything here is DataFrame expressions.
 """
@@ -36,8 +36,6 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
-#: Characters on either side of a mention in which terms are looked for.
-AROUND = 80
 
 
 def spans(text: Column, pattern: Column) -> Column:
@@ -89,9 +87,15 @@ def listed(kind: str, found: Column) -> Column:
     return F.transform(found, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
 
 
+def _words(text: Column) -> Column:
+    """The words of letters in a text, in lower case, without those inside e-mail addresses."""
+    bare = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.split(F.lower(bare), r"[^\p{L}]+")
+
+
 def _terms(text: Column) -> Column:
-    """The distinct words of letters in a text, in lower case."""
-    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), lambda w: F.length(w) >= 3)
+    """The distinct words of at least three letters."""
+    return F.filter(F.array_distinct(_words(text)), lambda w: F.length(w) >= 3)
 
 
 def disclosing_terms(
@@ -99,36 +103,31 @@ def disclosing_terms(
 ) -> DataFrame:
     """(entity, term, action): terms that tell at least ``generalise`` of an entity.
 
-    ``texts`` has id and text; ``found`` has id and mentions, an array of (entity,
-    before, after).  A term needs ``min_support`` documents that have it near the entity.
+    ``texts`` has text; ``found`` has the entities and terms of each document with any.
+    A term needs ``min_support`` documents that have it together with the entity.
     """
-    mentions = found.select("id", F.explode("mentions").alias("m")).select("id", "m.*")
-    around = mentions.select(
-        "id",
-        "entity",
-        # The outermost words may be cut, so they are left out.
-        F.array_distinct(
-            F.concat(
-                _terms(F.regexp_replace("before", r"^\p{L}+", "")), _terms(F.regexp_replace("after", r"\p{L}+$", ""))
-            )
-        ).alias("terms"),
-    )
+    entities = found.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
+    total = texts.count()
+    # The documents with an entity that have a term are at most all that have it.
+    terms = found.select("entities", F.explode("terms").alias("term"))
+    near = terms.groupBy("term").agg(F.count("*").alias("near"))
+    # A term in more documents than this tells too little of even the commonest entity.  Only the
+    # commonest terms are listed, at most 100 for each term of an average document.
+    most = entities.agg(F.max("with_entity")).first()[0] or 0
+    limit = max(most**generalise * total ** (1 - generalise) * (1 + 1e-9), found.count() / 100)
+    common = near.where(F.col("near") > limit).select("term")
     joint = (
-        around.select("entity", "id", F.explode("terms").alias("term"))
-        .distinct()
+        terms.join(F.broadcast(common), "term", "left_anti")
+        .select("term", F.explode("entities").alias("entity"))
         .groupBy("entity", "term")
         .agg(F.count("*").alias("both"))
         .where(F.col("both") >= min_support)
     )
-    entities = around.groupBy("entity").agg(F.count_distinct("id").alias("with_entity"))
-    content = F.log(F.lit(texts.count()) / F.col("with_entity"))
+    content = F.log(F.lit(total) / F.col("with_entity"))
 
     def told(holding: str) -> Column:
         return (content + F.log(F.least(F.lit(1.0), F.col("both") / F.col(holding)))) / content
 
-    # A term that stands near many entities tells little of each, whatever it does elsewhere:
-    # the documents that have it near a mention are at most all that have it.
-    near = around.select("id", F.explode("terms").alias("term")).groupBy("term").agg(F.count_distinct("id").alias("near"))
     joint = joint.join(near, "term").join(entities, "entity").where((content > 0) & (told("near") >= generalise))
     joint = stored(joint, "entity-terms")
     candidates = joint.select("term").distinct()
@@ -154,18 +153,18 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.col("text")
     matched = texts.select("id", "text", *[found_spans(text, kind).alias(kind) for kind in KINDS])
 
-    def mention(kind: str):
-        return lambda s: F.struct(
-            F.xxhash64(F.lit(kind), F.lower(s["value"])).alias("entity"),
-            F.substring(text, F.greatest(F.lit(1), s["start"] + 1 - AROUND), F.least(F.lit(AROUND), s["start"])).alias("before"),
-            F.substring(text, s["end"] + 1, F.lit(AROUND)).alias("after"),
-        )
+    def entities(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.xxhash64(F.lit(kind), F.lower(s["value"])))
 
-    mentions = F.concat(*[F.transform(kind, mention(kind)) for kind in KINDS])
-    found = stored(matched.select("id", *KINDS, mentions.alias("mentions")), "personal-data")
+    some = F.greatest(*[F.size(kind) for kind in KINDS]) > 0
+    held = [
+        F.array_distinct(F.concat(*map(entities, KINDS))).alias("entities"),
+        F.when(some, _terms(text)).alias("terms"),
+    ]
+    found = stored(matched.select("id", *KINDS, *held), "personal-data")
 
-    telling = disclosing_terms(texts, found.where(F.size("mentions") > 0), **limits)
-    present = found.select("id", F.explode("mentions.entity").alias("entity")).distinct()
+    telling = disclosing_terms(texts, found.where(F.size("entities") > 0), **limits)
+    present = found.select("id", F.explode("entities").alias("entity")).distinct()
     by_doc = (
         present.join(telling, "entity")
         .groupBy("id")
@@ -178,7 +177,7 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Terms are letters only, so they are safe inside a pattern.
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), "words", F.lit(r")(?!\p{L})"))
     terms = texts.join(by_doc.hint("shuffle_hash"), "id").select("id", spans(text, pattern).alias("terms"), "remove")
-    joined = found.drop("mentions").join(terms, "id", "left")
+    joined = found.select("id", *KINDS).join(terms, "id", "left")
     return joined.select(
         F.col("id").alias(id_col),
         *KINDS,

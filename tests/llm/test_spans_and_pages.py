@@ -68,6 +68,13 @@ def test_copies_do_not_hide_a_telling_name(spark):
     assert terms == {i: ["Quillfeather"] if "@" in text else [] for i, text in rows}
 
 
+def test_a_name_far_from_its_address_is_found(spark):
+    """A made-up name heads 4 long texts that end with the same made-up address."""
+    rows = [(i, f"Quillfeather{' word' * (100 + i)} q@mail.example") for i in range(4)] + [(i, "word " * i) for i in range(4, 300)]
+    terms = {r.doc_id: [s.value for s in r.terms] for r in personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert terms == {i: ["Quillfeather"] if i < 4 else [] for i in range(300)}
+
+
 def test_overlaps_tolerate_replaced_words(spark):
     random.seed(2)
 
