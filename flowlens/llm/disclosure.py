@@ -9,6 +9,9 @@ set share of it are generalised to a placeholder, or removed above a higher shar
 
 p(e | t) is estimated from whole-corpus counts: documents that hold both,
 over documents that hold t.  Copies count in both, so they don't change it.
+Few documents say little, so the estimate leans towards p(e), the less the more texts
+have both.  One text is not enough by itself, or each of its rare words would count;
+it is for words beside the mention.  Copies count as one text here.
 
 Everything here is DataFrame expressions.
 """
@@ -36,6 +39,8 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
+#: Characters on either side of a mention within which a word stands beside it.
+BESIDE = 40
 
 
 def spans(text: Column, pattern: Column) -> Column:
@@ -99,34 +104,42 @@ def _terms(text: Column) -> Column:
 
 
 def disclosing_terms(
-    texts: DataFrame, found: DataFrame, min_support: int = 3, generalise: float = 0.8, remove: float = 0.95
+    texts: DataFrame, found: DataFrame, doubt: float = 0.25, generalise: float = 0.8, remove: float = 0.95
 ) -> DataFrame:
     """(entity, term, action): terms that tell at least ``generalise`` of an entity.
 
-    ``texts`` has text; ``found`` has the entities and terms of each document with any.
-    A term needs ``min_support`` documents that have it together with the entity.
+    ``texts`` has text; ``found`` has, of each document with any, the entities, the terms,
+    a hash of the whole text, and beside, an array of (entity, text).  ``doubt`` is the weight that p(e) keeps after one text with both; each
+    further text, and standing beside the entity, multiplies it by the same factor.
     """
     entities = found.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
     total = texts.count()
     # The documents with an entity that have a term are at most all that have it.
-    terms = found.select("entities", F.explode("terms").alias("term"))
+    terms = found.select("entities", "hash", F.explode("terms").alias("term"))
     near = terms.groupBy("term").agg(F.count("*").alias("near"))
     # A term in more documents than this tells too little of even the commonest entity.  Only the
     # commonest terms are listed, at most 100 for each term of an average document.
     most = entities.agg(F.max("with_entity")).first()[0] or 0
     limit = max(most**generalise * total ** (1 - generalise) * (1 + 1e-9), found.count() / 100)
     common = near.where(F.col("near") > limit).select("term")
+    together = terms.join(F.broadcast(common), "term", "left_anti").select(
+        F.explode("entities").alias("entity"), "term", "hash", F.lit(1).alias("both"), F.lit(0).alias("beside")
+    )
+    beside = found.select(F.explode("beside").alias("b")).select(
+        "b.entity", F.explode(_terms(F.col("b.text"))).alias("term"), F.lit(None), F.lit(0), F.lit(1)
+    )
+    differ = F.min("hash") < F.max("hash")
     joint = (
-        terms.join(F.broadcast(common), "term", "left_anti")
-        .select("term", F.explode("entities").alias("entity"))
+        together.union(beside)
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("both"))
-        .where(F.col("both") >= min_support)
+        .agg(F.sum("both").alias("both"), F.max("beside").alias("beside"), differ.alias("differ"))
+        .withColumn("sure", 1 - F.pow(F.lit(doubt), F.when(F.col("differ"), F.col("both")).otherwise(1) + F.col("beside")))
+        .where((F.col("both") > 0) & (F.col("sure") >= generalise))
     )
     content = F.log(F.lit(total) / F.col("with_entity"))
 
     def told(holding: str) -> Column:
-        return (content + F.log(F.least(F.lit(1.0), F.col("both") / F.col(holding)))) / content
+        return F.col("sure") * (content + F.log(F.least(F.lit(1.0), F.col("both") / F.col(holding)))) / content
 
     joint = joint.join(near, "term").join(entities, "entity").where((content > 0) & (told("near") >= generalise))
     joint = stored(joint, "entity-terms")
@@ -153,13 +166,29 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.col("text")
     matched = texts.select("id", "text", *[found_spans(text, kind).alias(kind) for kind in KINDS])
 
+    def entity(kind: str, span: Column) -> Column:
+        return F.xxhash64(F.lit(kind), F.lower(span["value"]))
+
     def entities(kind: str) -> Column:
-        return F.transform(kind, lambda s: F.xxhash64(F.lit(kind), F.lower(s["value"])))
+        return F.transform(kind, lambda s: entity(kind, s))
+
+    def beside(kind: str) -> Column:
+        def around(s: Column) -> Column:
+            # Words cut at the outer ends are left out.
+            before = F.substring(text, F.greatest(F.lit(1), s["start"] - BESIDE), F.least(F.lit(BESIDE + 1), s["start"]))
+            after = F.substring(text, s["end"] + 1, F.lit(BESIDE + 1))
+            before = F.when(s["start"] > BESIDE, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before)
+            after = F.when(F.length(after) > BESIDE, F.regexp_replace(after, r"\p{L}+$", "")).otherwise(after)
+            return F.struct(entity(kind, s).alias("entity"), F.concat_ws(" ", before, after).alias("text"))
+
+        return F.transform(kind, around)
 
     some = F.greatest(*[F.size(kind) for kind in KINDS]) > 0
     held = [
         F.array_distinct(F.concat(*map(entities, KINDS))).alias("entities"),
         F.when(some, _terms(text)).alias("terms"),
+        F.xxhash64(text).alias("hash"),
+        F.concat(*map(beside, KINDS)).alias("beside"),
     ]
     found = stored(matched.select("id", *KINDS, *held), "personal-data")
 

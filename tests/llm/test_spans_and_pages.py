@@ -75,6 +75,21 @@ def test_a_name_far_from_its_address_is_found(spark):
     assert terms == {i: ["Quillfeather"] if i < 4 else [] for i in range(300)}
 
 
+def test_names_beside_rare_addresses_are_found(spark):
+    """Made-up names stand beside made-up addresses of one or two documents, whose other rare words stay."""
+    random.seed(3)
+
+    def rare():
+        return " ".join("".join(random.choices("bcdfghjk", k=9)) for _ in range(20)) + " word" * 12
+
+    rows = [(0, f"{rare()} Quillfeather q@mail.example{' word' * 12}"), (1, f"Marrowby m@mail.example{' word' * 12} {rare()}")]
+    rows += [(2, f"{rare()} Marrowby, m@mail.example"), *((i, rare()) for i in range(3, 300))]
+    copy = f"{rare()} n@mail.example"
+    rows += [(300, copy), (301, copy), (302, copy)]
+    terms = {r.doc_id: [s.value for s in r.terms] for r in personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert terms == {i: {0: ["Quillfeather"], 1: ["Marrowby"], 2: ["Marrowby"]}.get(i, []) for i, _ in rows}
+
+
 def test_overlaps_tolerate_replaced_words(spark):
     random.seed(2)
 
