@@ -2,7 +2,7 @@
 
 A seed is a window of words of which a fixed mask ignores some, so it still matches
 when an ignored word was replaced.  The masks here find every shared passage of 13
-words with up to two replaced ones.  Seeds of the benchmark fill a bitmap of fixed
+words or more of which up to a fifth was replaced.  Seeds of the benchmark fill a bitmap of fixed
 size that every scanning task holds; only training windows that pass it are joined
 with the benchmark's seeds.  Around each hit the two texts are then laid side by
 side, and the overlap counts if it is long enough and mostly equal.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.common import keyed_by, stored
 
-MASKS = ("10110111", "1101100101", "1010010111")
+MASKS = ("10110111", "1101100101", "1010010111", "111010001")
 SPAN = max(map(len, MASKS))
 #: One odd multiplier per position of a window.
 FACTORS = np.array([xxhash.xxh64_intdigest(b"%d" % i) | 1 for i in range(SPAN)], dtype=np.uint64)

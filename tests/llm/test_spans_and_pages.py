@@ -4,8 +4,9 @@ import base64
 import hashlib
 import random
 import re
+from itertools import combinations
 
-from flowlens.llm.decontaminate import benchmark_overlaps, drop_contaminated
+from flowlens.llm.decontaminate import MASKS, benchmark_overlaps, drop_contaminated
 from flowlens.llm.disclosure import KINDS, personal_spans, sanitised
 from flowlens.llm.warc import read_warc, write_warc
 
@@ -114,6 +115,15 @@ def test_overlaps_tolerate_replaced_words(spark):
     assert benchmark_overlaps(docs, tests.limit(0)).count() == benchmark_overlaps(docs.limit(0), tests).count() == 0
 
 
+def test_masks_find_every_passage_that_is_equal_enough():
+    """Every way to replace a fifth of the words leaves a window of some mask whole."""
+    for n in range(13, 21):
+        windows = [sum(1 << at + k for k, c in enumerate(m) if c == "1") for m in MASKS for at in range(n - len(m) + 1)]
+        for replaced in combinations(range(n), n // 5):
+            gone = sum(1 << at for at in replaced)
+            assert any(not window & gone for window in windows), (n, replaced)
+
+
 def test_archives_round_trip(spark, scratch):
     rows = [(i, f"http://a.example/{i}\r\nx", ["<p>one</p>", "", None, f"<p>é {i}</p>\r\n\r\n"][i % 4]) for i in range(60)]
     rows.append((99, None, "x" * 200_000))
