@@ -227,7 +227,11 @@ def simhash_groups(
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with only the smallest id of each near-duplicate group; columns stay as they are."""
-    groups = simhash_groups(docs, id_col, text_col, **options)
+    """``docs`` with only the smallest id of each near-duplicate group; columns stay as they are.
+
+    Documents without an id belong to no group and are all kept.
+    """
+    named = docs.where(F.col(id_col).isNotNull())
+    groups = simhash_groups(named, id_col, text_col, **options)
     kept, (kept_id,) = keyed_by(docs, groups.where(F.col("component_id") == F.col(id_col)).select(id_col), id_col)
-    return docs.join(kept, F.col(id_col) == F.col(kept_id), "left_semi")
+    return named.join(kept, F.col(id_col) == F.col(kept_id), "left_semi").union(docs.where(F.col(id_col).isNull()))

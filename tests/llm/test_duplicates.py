@@ -107,3 +107,9 @@ def test_repeated_bytes(spark, docs, texts):
         assert (found[i].kept, found[i].n_removed, found[i].n_spans) == (kept, len(data) - len(kept), spans)
     assert remove_repeats(docs).count() == len(texts)
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_documents_without_an_id_are_kept(spark):
+    rows = [(1, "same text"), (2, "same text"), (None, "same text"), (None, "another text"), (None, None)]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], *rows[2:]]))
