@@ -11,13 +11,17 @@ from flowlens.llm.bpe import decode_ids, encode_texts, load_ranks
 from flowlens.llm.decontaminate import benchmark_overlaps
 from flowlens.llm.disclosure import KINDS, listed, personal_spans
 from flowlens.llm.lines import drop_shared_lines
+from flowlens.llm.negatives import hard_negatives
+from flowlens.llm.overlap import similar_groups
 from flowlens.llm.quality_model import fit_quality_model, score_quality
 from flowlens.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from flowlens.llm.repeats import remove_repeats
 from flowlens.llm.simhash import simhash_groups
 from flowlens.llm.textstats import held_out
 from flowlens.llm.token_files import read_token_files, write_token_files
+from flowlens.llm.vectors import finite_vectors
 from flowlens.llm.warc import read_warc, write_warc
+from flowlens.llm.whitening import whiten
 from flowlens.session import run_dir
 from flowlens.sources.tables import read_table
 
@@ -110,3 +114,30 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many bytes repeat earlier documents, and a digest of what stays without them."""
     left = remove_repeats(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def overlapping_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its number of distinct five-word shingles and its group by Jaccard similarity of 0.8 or more."""
+    found = similar_groups(read_table(spark, tables_dir, "documents"), shingle=5, percent=80)
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth embedding and its nearest rows of the same label, the hardest rows of other labels.
+
+    Every seventh row first takes the next of the ten labels, so that the labels
+    hold mistakes for the miner to bring up.
+    """
+    rows = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows, F.col("vec_id") % 100 == 0, label)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 32 components of largest variance, scaled to unit variance.
+
+    Components are rounded to 64ths and moved far from zero, which shows whether the centring is exact.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    rows = finite_vectors(read_table(spark, tables_dir, "embeddings"), "embedding").withColumn("embedding", whole)
+    return whiten(rows, components=32).withColumnRenamed("id", "vec_id")
