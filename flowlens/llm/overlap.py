@@ -8,8 +8,9 @@ on at least T of its own lists.
 
 *Who can meet.*  Equal sets enter once.  Every set's shingles are put in one fixed
 order, the rarest first, by a table of counts over all texts.  Linked texts share
-a shingle among the first ``n - T + 1``, so only those are shuffled, and shingles
-that a single text has fall away at once.
+``k`` shingles among the first ``n - T + k``, so only those are shuffled.  Texts that
+share fewer than ``k`` of them with any others are out, which is nearly all that
+have no partner.
 
 *Leaders.*  Each remaining text is first compared with one other text, the one that
 leads most of its lists.  That joins groups of near copies, however large, in one
@@ -87,6 +88,11 @@ def least_common(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
+def margin(n: int) -> int:
+    """How many of its first shingles a set of ``n`` shares with a partner of like size."""
+    return -(-n // 10)
+
+
 def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(44)).astype(np.int64) % COUNTERS
 
@@ -162,7 +168,7 @@ def _first_shingles(docs: DataFrame, ranks: np.ndarray, shingle: int, percent: i
                 found = shingle_set(text.as_py(), known, shingle)
                 if len(found):
                     order = (ranks[_counter(found)].astype(np.uint64) << np.uint64(48)) | (found & np.uint64((1 << 48) - 1))
-                    first = len(found) - least_common(len(found), percent) + 1
+                    first = len(found) - least_common(len(found), percent) + margin(len(found))
                     tokens.append(found[np.argsort(order)[:first]])
                     tags.append(_tag(xxhash.xxh3_128_digest(found.tobytes())))
                     sizes.append(first)
@@ -332,7 +338,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     tokens = _first_shingles(docs, _ranks(sets.where("block is not null")), shingle, percent)
     one = Window.partitionBy("token")
     tokens = tokens.withColumns({"low": F.min("tag").over(one), "high": F.max("tag").over(one)}).where("low < high")
-    shared = stored(tokens.select("token", "tag").distinct().join(first, "tag").select("token", "doc", "n", "tag"), "shared-shingles")
+    shared = stored(tokens.select("token", "tag").distinct(), "shared-shingles")
+    # A partner may be smaller, down to the share that the texts must have in common.
+    enough = F.ceil(F.ceil(F.col("n") * percent / 100) / 10)
+    texts_left = shared.groupBy("tag").count().join(first, "tag").where(F.col("count") >= enough).select("tag", "doc", "n")
+    shared = stored(shared.join(texts_left, "tag"), "shared-by-candidates")
     wanted = _wanted_sets(docs, shared.select("doc", "tag").distinct(), shingle)
     wanted = stored(_mostly_shared(wanted, percent), "candidate-sets")
 
