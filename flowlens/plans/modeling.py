@@ -62,10 +62,15 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def predict_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Attack probability and predicted class of every keyed test flow."""
-    fit = fit_keyed(spark, tables_dir)
-    return model.predict(fit.model, fit.test).select(FLOW_ID, "probability_attack", "prediction")
+def predict_flows(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Attack probability and predicted class of every keyed test flow, by a saved forest or one fitted on the training part."""
+    if model_path:
+        tagged = sampling.keyed_split(model_input(spark, tables_dir), test_fraction=KEYED_TEST_FRACTION, seed=SETTINGS.seed)
+        fitted, test = model.load_model(model_path), tagged.where("split = 'test'").drop("split")
+    else:
+        fit = fit_keyed(spark, tables_dir)
+        fitted, test = fit.model, fit.test
+    return model.predict(fitted, test).select(FLOW_ID, "probability_attack", "prediction")
 
 
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
