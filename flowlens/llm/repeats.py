@@ -8,8 +8,8 @@ compare all strings of all documents would multiply the corpus; two rounds avoid
     Stretches meet by key.  Where whole stretches are equal, all their strings are.
 2.  A string held by two different stretches, as at the edge of a repeated passage,
     has at least ``CONTEXT`` bytes on one side of the gram that gave the key.  Only
-    stretches that agree with another document's on such a side send their single
-    strings to be compared.
+    stretches that agree with another document's on such a side send single strings
+    to be compared, and only those that reach that far on that side.
 
 Stretches travel as packed arrays, a few rows per task and shuffle partition.
 """
@@ -30,6 +30,8 @@ LENGTH, GRAM = 50, 20
 #: Grams in a string, and the bytes that a string has at least before or after any one of them.
 GRAMS = LENGTH - GRAM + 1
 CONTEXT = (LENGTH - GRAM) // 2
+#: The sides of its gram on which a stretch agrees with another document's.
+BEFORE, AFTER, BOTH = 1, 2, 3
 #: Strings that one stretch may hold, which bounds stretches in monotonous texts.
 STRETCH = 64
 #: Bytes hashed at once; longer texts are taken in overlapping parts.
@@ -78,6 +80,11 @@ class Hashes:
         rest = GRAMS - width
         return np.minimum(least[: len(least) - rest], least[rest:])
 
+    def gram_of(self, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Where the first gram that gave its key begins, for stretches of ``keys``."""
+        near = self.grams[np.minimum(starts[:, None] + np.arange(STRETCH + GRAMS - 1), len(self.grams) - 1)]
+        return starts + (near == keys[starts][:, None]).argmax(axis=1)
+
     def contexts(self, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Odd hashes of the key's gram with the bytes before and after it, for stretches of ``keys``.
 
@@ -119,17 +126,21 @@ def stretches(doc_id: int, text: bytes) -> Iterator[np.ndarray]:
         yield found
 
 
-def strings(doc_id: int, text: bytes, starts: np.ndarray, more: np.ndarray) -> Iterator[np.ndarray]:
-    """The single strings of the given stretches as ``RECORD`` arrays."""
+def strings(doc_id: int, text: bytes, starts: np.ndarray, more: np.ndarray, sides: np.ndarray) -> Iterator[np.ndarray]:
+    """The single strings of the given stretches as ``RECORD`` arrays, without those that reach to neither of its open sides."""
     for at, data in _parts(text):
         here = (starts >= at) & (starts < at + PART)
         size = more[here].astype(np.int64) + 1
         if not len(size):
             continue
-        where = np.repeat(starts[here] - at - np.cumsum(size) + size, size) + np.arange(size.sum())
+        first, side = starts[here].astype(np.int64) - at, np.repeat(sides[here], size)
+        where = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
         hashes = Hashes(data)
+        keys = hashes.keys()
+        reach = np.repeat(hashes.gram_of(keys, first, size), size) - where
+        where = where[(side == BOTH) | ((side == BEFORE) & (reach >= CONTEXT)) | ((side == AFTER) & (reach <= CONTEXT))]
         found = np.zeros(len(where), RECORD)
-        found["key"], found["id"], found["start"] = hashes.keys()[where] & KEY, doc_id, where + at
+        found["key"], found["id"], found["start"] = keys[where] & KEY, doc_id, where + at
         found["content"] = hashes.at(where, where + LENGTH)
         yield found
 
@@ -203,20 +214,20 @@ def _meet(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordB
     # The first holder of a content stands for all that repeat it.
     left = np.flatnonzero(~repeated & whole)
     left = left[_differing(key[left], content[left], ids[left])]
-    open_ = np.zeros(len(key), bool)
-    open_[left] = np.isin(key[left], key[left][before[order[left]] == 0])
-    for side in (before, after):
-        group = (key[left].astype(np.uint64) << np.uint64(16)) | side[order[left]]
-        open_[left] |= _differing(group, content[left], ids[left])
-    told = np.flatnonzero(repeated | open_)
+    open_ = np.zeros(len(key), np.int8)
+    open_[left] = BOTH * np.isin(key[left], key[left][before[order[left]] == 0])
+    for side, context in ((BEFORE, before), (AFTER, after)):
+        group = (key[left].astype(np.uint64) << np.uint64(16)) | context[order[left]]
+        open_[left] |= side * _differing(group, content[left], ids[left]).astype(np.int8)
+    told = np.flatnonzero(repeated | (open_ > 0))
     for at in range(0, len(told), 100_000):
         rows = told[at : at + 100_000]
         values = [ids[rows], start[order[rows]].astype(np.int64), more[order[rows]].astype(np.int32), open_[rows]]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, values)], names=["id", "start", "more", "open"])
+        yield pa.RecordBatch.from_arrays([*map(pa.array, values)], names=["id", "start", "more", "sides"])
 
 
 def _met(packed: DataFrame, parts: int, whole: bool) -> DataFrame:
-    schema = "id long, start long, more int, open boolean"
+    schema = "id long, start long, more int, sides byte"
     return packed.repartitionById(parts, "part").mapInArrow(partial(_meet, whole=whole), schema)
 
 
@@ -242,19 +253,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
         found = (
-            r for i, t, starts, more in rows
-            for r in strings(i.as_py(), t.as_py(), starts.values.to_numpy(), more.values.to_numpy())
+            r for i, t, *lists in rows
+            for r in strings(i.as_py(), t.as_py(), *(x.values.to_numpy() for x in lists))
         )
         yield from _packed(found, parts)
 
     def lists(found: DataFrame) -> DataFrame:
-        both = found.groupBy("id").agg(F.collect_list(F.struct("start", "more")).alias("s"))
-        return both.select("id", F.col("s.start").alias("starts"), F.col("s.more").alias("more")).hint("shuffle_hash")
+        both = found.groupBy("id").agg(F.collect_list(F.struct("start", "more", "sides")).alias("s"))
+        return both.select("id", F.col("s.start").alias("starts"), F.col("s.more").alias("more"), "s.sides").hint("shuffle_hash")
 
     whole = _met(texts.mapInArrow(all_stretches, packed), parts, whole=True)
-    unsure = texts.join(lists(whole.where("open")), "id").select("id", "text", "starts", "more")
+    unsure = texts.join(lists(whole.where("sides > 0")), "id").select("id", "text", "starts", "more", "sides")
     single = _met(unsure.mapInArrow(open_strings, packed), parts, whole=False)
-    repeated = whole.where("not open").union(single)
+    repeated = whole.where("sides = 0").union(single)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
