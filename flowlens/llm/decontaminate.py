@@ -10,7 +10,8 @@ side, and the overlap counts if it is long enough and mostly equal.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,11 @@ from flowlens.llm.common import keyed_by, stored
 
 MASKS = ("10110111", "1101100101", "1010010111", "111010001")
 SPAN = max(map(len, MASKS))
+#: Items of fewer words than an overlap needs count if a text holds them whole, down to this many words.
+#: Shorter ones, such as a name or a number, stand in many texts that have nothing to do with them.
+SHORTEST = 5
 #: One odd multiplier per position of a window.
-FACTORS = np.array([xxhash.xxh64_intdigest(b"%d" % i) | 1 for i in range(SPAN)], dtype=np.uint64)
+FACTORS = np.array([xxhash.xxh64_intdigest(b"%d" % i) | 1 for i in range(64)], dtype=np.uint64)
 BITMAP_BITS = 26
 #: Words kept on either side of a hit, for laying the texts side by side.
 AROUND = 64
@@ -52,12 +56,12 @@ def word_hashes(text: str, known: WordHashes) -> np.ndarray:
     return found[found != 0]
 
 
-def seeds(words: np.ndarray) -> list[np.ndarray]:
+def seeds(words: np.ndarray, masks: Sequence[str] = MASKS) -> list[np.ndarray]:
     """For each mask, the seeds of all windows."""
     found = []
-    for i, mask in enumerate(MASKS):
+    for mask in masks:
         n = max(0, len(words) - len(mask) + 1)
-        total = np.full(n, i + 1, dtype=np.uint64)
+        total = np.full(n, int(mask, 2), dtype=np.uint64)
         for at in (k for k, c in enumerate(mask) if c == "1"):
             total += words[at : at + n] * FACTORS[at]
         # Low bits of a sum of products mix badly; the high ones are folded in.
@@ -77,15 +81,21 @@ def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.astype(kind.to_pandas_dtype())))
 
 
-def _benchmark_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def whole(n: int) -> str:
+    """The mask that ignores none of ``n`` words."""
+    return "1" * n
+
+
+def _benchmark_seeds(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     known = WordHashes()
     for batch in batches:
         words = [word_hashes(t or "", known) for t in batch.column(1).to_pylist()]
-        found = [seeds(w) for w in words]
+        found = [seeds(w, MASKS if len(w) >= min_words else [whole(len(w))] if len(w) >= SHORTEST else []) for w in words]
+        none = np.zeros(0, np.uint64)
         columns = [
             _lists([w.view(np.int64) for w in words], pa.int64()),
-            _lists([np.concatenate(s).view(np.int64) for s in found], pa.int64()),
-            _lists([np.concatenate([np.arange(len(x)) for x in s]) for s in found], pa.int32()),
+            _lists([np.concatenate([none, *s]).view(np.int64) for s in found], pa.int64()),
+            _lists([np.concatenate([none, *(np.arange(len(x)) for x in s)]) for s in found], pa.int32()),
         ]
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["item", "item_words", "seed", "at"])
 
@@ -121,12 +131,18 @@ def benchmark_overlaps(
 
     An overlap has at least ``min_words`` words in the same places, of which at least
     ``min_equal`` are equal without case and surrounding punctuation.  Returns
-    ``id_col``, item_id, n_words and n_equal, and no rows for clean documents.  Null
-    texts, and items of fewer words, overlap with nothing.
+    ``id_col``, item_id, n_words and n_equal, and no rows for clean documents.  An item
+    of fewer words, down to ``SHORTEST``, must be there whole and unchanged.  Null texts and
+    documents without an id overlap with nothing.
     """
+    if min_words > len(FACTORS):
+        raise ValueError(f"min_words must be at most {len(FACTORS)}")
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     columns = "item long, item_words array<long>, seed array<long>, at array<int>"
-    tests = stored(items.where("item_id is not null").mapInArrow(_benchmark_seeds, columns), "benchmark-seeds")
+    tests = stored(items.where("item_id is not null").mapInArrow(partial(_benchmark_seeds, min_words=min_words), columns), "benchmark-seeds")
+    size = F.size("item_words")
+    short = tests.where((size >= SHORTEST) & (size < min_words)).select(size).distinct().collect()
+    masks = [*MASKS, *(whole(n) for n, in short)]
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(tests))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +152,7 @@ def benchmark_overlaps(
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = word_hashes(text.as_py() or "", known)
                 hits, where = [], []
-                for seed in seeds(words):
+                for seed in seeds(words, masks):
                     a, b = _bits(seed)
                     passed = np.flatnonzero((bits[a >> np.uint64(3)] >> (a & np.uint64(7)).astype(np.uint8)) & 1)
                     b = b[passed]
@@ -177,7 +193,7 @@ def benchmark_overlaps(
             out = []
             for doc, item, shift, words, other in zip(*batch.columns):
                 best = longest_overlap(words.values.to_numpy(), other.values.to_numpy(), shift.as_py(), min_equal)
-                if best[0] >= min_words:
+                if best[0] >= min_words or best[1] == len(other.values):
                     out.append((doc.as_py(), item.as_py(), *best))
             columns = list(zip(*out)) or [()] * 4
             yield pa.RecordBatch.from_arrays(

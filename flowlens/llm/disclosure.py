@@ -11,7 +11,10 @@ p(e | t) is estimated from whole-corpus counts: documents that hold both,
 over documents that hold t.  Copies count in both, so they don't change it.
 Few documents say little, so the estimate leans towards p(e), the less the more texts
 have both.  One text is not enough by itself, or each of its rare words would count;
-it is for words beside the mention.  Copies count as one text here.
+it is for words beside the mention that are written as names, with a capital (a rare
+word that begins a sentence there counts too).  Copies
+count as one text here.  So only entities and terms of several texts are paired
+over whole documents, and a list of many addresses in one text costs no more than its length.
 
 Everything here is DataFrame expressions.
 """
@@ -92,15 +95,21 @@ def listed(kind: str, found: Column) -> Column:
     return F.transform(found, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
 
 
-def _words(text: Column) -> Column:
-    """The words of letters in a text, in lower case, without those inside e-mail addresses."""
-    bare = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
-    return F.split(F.lower(bare), r"[^\p{L}]+")
+def _bare(text: Column) -> Column:
+    """A text without its e-mail addresses."""
+    return F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
 
 
 def _terms(text: Column) -> Column:
-    """The distinct words of at least three letters."""
-    return F.filter(F.array_distinct(_words(text)), lambda w: F.length(w) >= 3)
+    """The distinct words of at least three letters, in lower case."""
+    words = F.split(F.lower(_bare(text)), r"[^\p{L}]+")
+    return F.filter(F.array_distinct(words), lambda w: F.length(w) >= 3)
+
+
+def _names(text: Column) -> Column:
+    """The distinct words of at least three letters that begin with a capital, in lower case."""
+    words = F.filter(F.split(_bare(text), r"[^\p{L}]+"), lambda w: w.rlike(r"^\p{Lu}\p{L}{2}"))
+    return F.array_distinct(F.transform(words, F.lower))
 
 
 def disclosing_terms(
@@ -112,36 +121,43 @@ def disclosing_terms(
     a hash of the whole text, and beside, an array of (entity, text).  ``doubt`` is the weight that p(e) keeps after one text with both; each
     further text, and standing beside the entity, multiplies it by the same factor.
     """
-    entities = found.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
+    # Copies are one text with a weight.
+    found = found.groupBy("hash").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("entities", "terms", "beside")])
+    found = stored(found, "texts-with-entities")
+    counts = lambda name: (F.sum("copies").alias(name), F.count("*").alias("texts"))
+    entities = found.select("copies", F.explode("entities").alias("entity")).groupBy("entity").agg(*counts("with_entity"))
     total = texts.count()
     # The documents with an entity that have a term are at most all that have it.
-    terms = found.select("entities", "hash", F.explode("terms").alias("term"))
-    near = terms.groupBy("term").agg(F.count("*").alias("near"))
+    terms = found.select("hash", "copies", F.explode("terms").alias("term"))
+    near = terms.groupBy("term").agg(*counts("near"))
     # A term in more documents than this tells too little of even the commonest entity.  Only the
     # commonest terms are listed, at most 100 for each term of an average document.
     most = entities.agg(F.max("with_entity")).first()[0] or 0
-    limit = max(most**generalise * total ** (1 - generalise) * (1 + 1e-9), found.count() / 100)
-    common = near.where(F.col("near") > limit).select("term")
-    together = terms.join(F.broadcast(common), "term", "left_anti").select(
-        F.explode("entities").alias("entity"), "term", "hash", F.lit(1).alias("both"), F.lit(0).alias("beside")
-    )
-    beside = found.select(F.explode("beside").alias("b")).select(
-        "b.entity", F.explode(_terms(F.col("b.text"))).alias("term"), F.lit(None), F.lit(0), F.lit(1)
-    )
-    differ = F.min("hash") < F.max("hash")
+    limit = max(most**generalise * total ** (1 - generalise) * (1 + 1e-9), (found.agg(F.sum("copies")).first()[0] or 0) / 100)
+    common = F.broadcast(near.where(F.col("near") > limit).select("term"))
+    # Whole texts pair what occurs in several of them; everything else counts only beside a mention.
+    recurring = found.select("hash", F.explode("entities").alias("entity")).join(entities.where("texts > 1").select("entity"), "entity")
+    recurring = recurring.groupBy("hash").agg(F.collect_set("entity").alias("entities"))
+    together = terms.join(common, "term", "left_anti").join(near.where("texts > 1").select("term"), "term").join(recurring, "hash")
+    together = together.select(F.explode("entities").alias("entity"), "term", "copies", F.lit(1).alias("shared"), F.lit(0).alias("beside"))
+    beside = found.select(F.explode("beside").alias("b")).select("b.entity", F.explode(_names(F.col("b.text"))).alias("term"))
+    beside = beside.join(common, "term", "left_anti").select("entity", "term", F.lit(0), F.lit(0), F.lit(1))
     joint = (
         together.union(beside)
         .groupBy("entity", "term")
-        .agg(F.sum("both").alias("both"), F.max("beside").alias("beside"), differ.alias("differ"))
-        .withColumn("sure", 1 - F.pow(F.lit(doubt), F.when(F.col("differ"), F.col("both")).otherwise(1) + F.col("beside")))
-        .where((F.col("both") > 0) & (F.col("sure") >= generalise))
+        .agg(F.sum("copies").alias("both"), F.sum("shared").alias("shared"), F.max("beside").alias("beside"))
+        .withColumn("sure", 1 - F.pow(F.lit(doubt), F.when(F.col("shared") > 1, F.col("both")).otherwise(1) + F.col("beside")))
+        .where(F.col("sure") >= generalise)
     )
     content = F.log(F.lit(total) / F.col("with_entity"))
 
     def told(holding: str) -> Column:
         return F.col("sure") * (content + F.log(F.least(F.lit(1.0), F.col("both") / F.col(holding)))) / content
 
-    joint = joint.join(near, "term").join(entities, "entity").where((content > 0) & (told("near") >= generalise))
+    joint = joint.join(near.drop("texts"), "term").join(entities.drop("texts"), "entity")
+    # If only one text has the entity, or the term, all its copies have both.
+    joint = joint.withColumn("both", F.when(F.col("both") > 0, F.col("both")).otherwise(F.least("near", "with_entity")))
+    joint = joint.where((content > 0) & (told("near") >= generalise))
     joint = stored(joint, "entity-terms")
     candidates = joint.select("term").distinct()
     held = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import time
 from itertools import combinations
 
 from flowlens.llm.decontaminate import MASKS, benchmark_overlaps, drop_contaminated
@@ -91,6 +92,23 @@ def test_names_beside_rare_addresses_are_found(spark):
     assert terms == {i: {0: ["Quillfeather"], 1: ["Marrowby"], 2: ["Marrowby"]}.get(i, []) for i, _ in rows}
 
 
+def test_rare_filler_beside_an_address_stays(spark):
+    fill = [f"{i} plain words stand here" for i in range(300)]
+    rows = list(enumerate(fill)) + [(900, "please contact quizzaciously via zed@made.example about the umbrels we saw")]
+    rows += [(901, "you can ask Marrowby at yan@made.example today")]
+    found = personal_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: [s.value for s in r.terms] for r in found.collect() if r.terms} == {901: ["Marrowby"]}
+
+
+def test_many_addresses_and_words_in_one_text(spark):
+    addresses = " ".join(f"u{i}@made.example" for i in range(2_000))
+    words = " ".join("".join(chr(97 + int(d)) for d in f"{i:05d}") for i in range(8_000))
+    table = spark.createDataFrame([(1, f"{addresses} {words}"), (2, "nothing here")], "doc_id long, text string")
+    begun = time.monotonic()
+    assert {r.doc_id: len(r.email) for r in personal_spans(table).collect()} == {1: 2_000, 2: 0}
+    assert time.monotonic() - begun < 60
+
+
 def test_overlaps_tolerate_replaced_words(spark):
     random.seed(2)
 
@@ -115,6 +133,14 @@ def test_overlaps_tolerate_replaced_words(spark):
     assert benchmark_overlaps(docs, tests.limit(0)).count() == benchmark_overlaps(docs.limit(0), tests).count() == 0
 
 
+def test_short_items_count_when_whole(spark):
+    item = "which made-up river runs past nine stone towers at dawn"  # ten words
+    rows = [(1, f"so: {item.upper()}? yes"), (2, item.replace("nine", "ten")), (3, "river runs past nine stone towers"), (4, "Oslo")]
+    tests = spark.createDataFrame([(7, item), (8, "Oslo"), (9, None), (10, "runs past nine stone towers")], "item_id long, text string")
+    found = benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), tests)
+    assert {tuple(r) for r in found.collect()} == {(1, 7, 10, 10), (1, 10, 5, 5), (3, 10, 5, 5)}
+
+
 def test_masks_find_every_passage_that_is_equal_enough():
     """Every way to replace a fifth of the words leaves a window of some mask whole."""
     for n in range(13, 21):
