@@ -42,6 +42,8 @@ RECORD = np.dtype(
     [("key", "<u4"), ("content", "<u8"), ("id", "<i8"), ("start", "<u4"), ("more", "u1"), ("before", "<u2"), ("after", "<u2")]
 )
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: The bits dropped of a content's hash.  The 56 that stay, with the 32 of the key, tell strings apart.
+SPARE = np.uint64(8)
 #: The bits kept of a smallest hash.  Its high bits are mostly 0 and would crowd the first partitions.
 KEY = np.uint64(0xFFFFFFFF)
 
@@ -121,7 +123,7 @@ def stretches(doc_id: int, text: bytes) -> Iterator[np.ndarray]:
             sizes = np.diff([*new, len(keys)])
         found = np.empty(len(new), RECORD)
         found["key"], found["id"], found["start"], found["more"] = keys[new] & KEY, doc_id, new + at, sizes - 1
-        found["content"] = hashes.at(new, new + sizes - 1 + LENGTH) + sizes.astype(np.uint64)
+        found["content"] = (hashes.at(new, new + sizes - 1 + LENGTH) + (sizes.astype(np.uint64) << SPARE)) >> SPARE
         found["before"], found["after"] = hashes.contexts(keys, new, sizes)
         yield found
 
@@ -141,7 +143,7 @@ def strings(doc_id: int, text: bytes, starts: np.ndarray, more: np.ndarray, side
         where = where[(side == BOTH) | ((side == BEFORE) & (reach >= CONTEXT)) | ((side == AFTER) & (reach <= CONTEXT))]
         found = np.zeros(len(where), RECORD)
         found["key"], found["id"], found["start"] = keys[where] & KEY, doc_id, where + at
-        found["content"] = hashes.at(where, where + LENGTH)
+        found["content"] = hashes.at(where, where + LENGTH) >> SPARE
         yield found
 
 
