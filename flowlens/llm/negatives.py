@@ -19,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import shuffle_parts, stored
+from flowlens.llm.common import stored
 from flowlens.llm.vectors import finite_vectors, matrix, widened
 
 #: Anchors of a cell, and rows that walk the tree together.
 ANCHORS = 512
 ROWS = 2_048
+#: Rows of a cell.  Every cell reports its best, so more cells than the rows need would only add results to merge.
+CELL_ROWS = 8_192
 
 
 def scores(rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
@@ -89,8 +91,7 @@ class Best:
 
 def _cells(anchors: DataFrame, rows: DataFrame) -> DataFrame:
     """Every block of anchors, then every row, in each of the cells where they meet."""
-    spark = rows.sparkSession
-    blocks, shares = max(1, -(-anchors.count() // ANCHORS)), shuffle_parts(spark)
+    blocks, shares = max(1, -(-anchors.count() // ANCHORS)), max(1, -(-rows.count() // CELL_ROWS))
     block, share = F.pmod(F.xxhash64("id"), F.lit(blocks)), F.pmod(F.xxhash64("id", F.lit("share")), F.lit(shares))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     asked = anchors.withColumns({"block": block, "share": every(shares), "asks": F.lit(True)})
