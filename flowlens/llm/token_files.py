@@ -121,12 +121,14 @@ def write_token_files(
     """Encodes every whole text and writes the ids to ``folder`` in ascending id order.
 
     ``definition`` is the text of a tokenizer file; ``end_id`` is appended to each
-    document.  Null and empty texts give that id alone, or nothing.  Returns the
+    document.  Null and empty texts give that id alone, or nothing.  Documents without
+    an id have no place in the order and are left out.  Returns the
     stored manifest, one row per shard file: shard, file, n_docs, n_tokens.
     """
     spark = docs.sparkSession
     shards = shards or shuffle_parts(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = rows.where("id is not null")
     bounds = range_bounds(rows.select("id"), shards)
     short = drawn(rows, "id", SAMPLE_DOCS).where(F.length("text").between(1, SAMPLE_CHARS)).orderBy("id")
     from tokenizers import Tokenizer

@@ -78,6 +78,7 @@ def write_warc(
     """Writes (page_id, url, html) to WARC files in ``folder`` and returns the stored manifest.
 
     Payloads of at least ``min_bytes`` are kept once; a null page is an empty payload.
+    Pages without an id have no place in the order and are left out.
     ``date`` is the capture time that all records carry.  The manifest has a row per
     file: file, n_records, n_bytes, sha256, first_id, last_id.
     """
@@ -86,6 +87,7 @@ def write_warc(
     bounds = range_bounds(pages.select("page_id"), shards or shuffle_parts(spark))
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long").alias("id"), F.col("url").cast("string"), payload.alias("payload"))
+    rows = rows.where("id is not null")
 
     # Only digests and ids are shuffled to find copies; their marks then sort in before the pages.
     digests = rows.where(F.octet_length("payload") >= min_bytes).select(F.sha1("payload").alias("digest"), "id")

@@ -9,6 +9,7 @@ from itertools import combinations
 
 from flowlens.llm.decontaminate import MASKS, benchmark_overlaps, drop_contaminated
 from flowlens.llm.disclosure import KINDS, personal_spans, sanitised
+from flowlens.llm.token_files import read_token_files, write_token_files
 from flowlens.llm.warc import read_warc, write_warc
 
 
@@ -170,3 +171,12 @@ def test_archives_round_trip(spark, scratch):
     assert manifest.count() > 3
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, manifest.collect()))
     assert write_warc(pages.limit(0), f"{scratch}/c").count() == 0
+
+
+def test_pages_and_documents_without_an_id_are_left_out(spark, scratch, tokenizer_dir):
+    pages = spark.createDataFrame([(None, "u", "<p>a</p>"), (3, "u", "<p>a</p>")], "page_id long, url string, html string")
+    assert [r.page_id for r in read_warc(write_warc(pages, f"{scratch}/pages"), f"{scratch}/pages").collect()] == [3]
+    docs = spark.createDataFrame([(None, "one text"), (3, "one text")], "doc_id long, text string")
+    with open(f"{tokenizer_dir}/byte_bpe_50k.json", encoding="utf-8") as source:
+        manifest = write_token_files(docs, source.read(), f"{scratch}/tokens", end_id=0)
+    assert [r.doc_id for r in read_token_files(spark, manifest, f"{scratch}/tokens").collect()] == [3]
