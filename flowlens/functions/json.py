@@ -19,20 +19,39 @@ def utf8_text(value: Column | str) -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_object_text(text: Column) -> Column:
-    """The text if it is one JSON object and nothing else, or null.
+def lone_object_text(text: Column) -> Column:
+    """The text if it starts with an object and nothing follows it, or null; what is inside isn't checked.
 
-    Spark's parsers stop at the end of the first value and take single quotes and a
-    bare NaN.  Text after the object breaks at least one of the two wrappings: a
-    closing bracket the object, a closing brace the array, anything else both.
+    Spark's parsers stop at the end of the first value.  Text after the object breaks at
+    least one of the two wrappings: a closing bracket the object, a closing brace the
+    array, anything else both.
     """
     in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.size(F.json_object_keys(F.concat(F.lit('{"_": '), text, F.lit("}"))))
-    bad = F.from_json(text, "_bad string, _none string", _STRICT).getField("_bad")
-    return F.when(F.json_object_keys(text).isNotNull() & (in_array == 1) & (in_object == 1) & bad.isNull(), text)
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (in_array == 1) & (in_object == 1), text)
+
+
+def json_object_text(text: Column) -> Column:
+    """The text if it is one JSON object and nothing else, or null; single quotes and a bare NaN are no JSON."""
+    bad = F.from_json(text, "_bad string, _none string", {**_STRICT, "columnNameOfCorruptRecord": "_bad"}).getField("_bad")
+    return F.when(lone_object_text(text).isNotNull() & bad.isNull(), text)
+
+
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """The fields of a text that is one JSON object and nothing else; otherwise every field is null."""
+    return F.from_json(lone_object_text(text), schema, _STRICT)
+
+
+def keep_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """As ``df.where(condition)``, for conditions on fields that were just parsed.
+
+    Spark moves a filter below the projection that computes its columns, and so parses the
+    text once more for every mention of a field.  It doesn't move a generator.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*df.columns)))))
 
 
 def variant_type(v: Column) -> Column:
@@ -94,8 +113,8 @@ def decode_json(df: DataFrame, text: Column, schema: T.StructType, keep: Sequenc
     A null, malformed or non-object text gives null in every field.  A field
     whose JSON value is absent, null or of the wrong type is null by itself;
     keys match case-sensitively and unknown keys are ignored.  The fields are
-    parsed together, in a projection of their own, once the text has been checked.
+    parsed together, in a projection of their own.
     """
-    staged = df.select(*keep, F.from_json(json_object_text(text), lenient_schema(schema)).alias("_parsed"))
+    staged = df.select(*keep, parse_object(text, lenient_schema(schema)).alias("_parsed"))
     parsed = F.col("_parsed")
     return staged.select(*keep, *[typed_field(parsed, f) for f in schema.fields])

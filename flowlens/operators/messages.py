@@ -18,7 +18,9 @@ from flowlens.functions.json import (
     is_json_number,
     is_json_string,
     json_object_text,
+    keep_computed,
     lenient_schema,
+    parse_object,
     typed_field,
     utf8_text,
 )
@@ -136,8 +138,10 @@ def _present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def classify_messages(messages: DataFrame, schema: T.StructType = UNIFIED_SCHEMA) -> DataFrame:
-    """Partition, offset, reason, the raw value and the decoded fields of every message.
+def classify_messages(
+    messages: DataFrame, schema: T.StructType = UNIFIED_SCHEMA, keep: tuple[str, ...] = ("topic_partition", "message_offset")
+) -> DataFrame:
+    """Kept message columns, reason, the raw value and the decoded fields of every message.
 
     ``reason`` says why a message cannot become a flow row, or is null when it
     can.  In order: 'null_value', 'invalid_utf8', 'malformed_json' (not a JSON
@@ -145,15 +149,14 @@ def classify_messages(messages: DataFrame, schema: T.StructType = UNIFIED_SCHEMA
     key field of the wrong JSON type: numbers for the id and the features, a
     string for the capture file).
     """
-    keys = ("topic_partition", "message_offset")
     checked = T.StructType([T.StructField(n, T.VariantType()) for n in (*_NUMERIC_FIELDS, "capture_file", LABEL)])
     staged = messages.select(
-        *keys, "value",
+        *keep, "value",
         F.is_valid_utf8(F.col("value").cast("string")).alias("_utf8"),
         json_object_text(utf8_text("value")).alias("_text"),
     )
     staged = staged.select(
-        *keys, "value", "_utf8",
+        *keep, "value", "_utf8",
         F.col("_text").isNotNull().alias("_object"),
         F.from_json("_text", checked).alias("_checked"),
         F.from_json("_text", lenient_schema(schema)).alias("_parsed"),
@@ -173,7 +176,7 @@ def classify_messages(messages: DataFrame, schema: T.StructType = UNIFIED_SCHEMA
         .when(~F.coalesce(is_json_string(label), F.lit(False)), F.lit("missing_label"))
         .when(bad, F.lit("bad_type"))
     )
-    return staged.select(*keys, reason.alias("reason"), "value", *[typed_field(F.col("_parsed"), f) for f in schema.fields])
+    return staged.select(*keep, reason.alias("reason"), "value", *[typed_field(F.col("_parsed"), f) for f in schema.fields])
 
 
 def envelope(messages: DataFrame) -> DataFrame:
@@ -183,7 +186,7 @@ def envelope(messages: DataFrame) -> DataFrame:
     _ingest_ts only when it is a JSON number.
     """
     fields = T.StructType([T.StructField(n, T.VariantType()) for n in (ROW_INDEX, INGEST_TS, FLOW_ID)])
-    staged = messages.select("topic_partition", "message_offset", F.from_json(json_object_text(message_text()), fields).alias("_env"))
+    staged = messages.select("topic_partition", "message_offset", parse_object(message_text(), fields).alias("_env"))
     idx, ts, fid = (F.col("_env").getField(n) for n in (ROW_INDEX, INGEST_TS, FLOW_ID))
     return staged.select(
         "topic_partition",
@@ -200,7 +203,7 @@ def dedupe_resent(messages: DataFrame) -> DataFrame:
     A min over a struct is a declarative aggregate, so each task pre-combines
     its messages per position before the shuffle.
     """
-    env = envelope(messages).where(F.col(ROW_INDEX).isNotNull())
+    env = keep_computed(envelope(messages), F.col(ROW_INDEX).isNotNull())
     order = F.struct(
         F.col(INGEST_TS).isNull().alias("no_ts"), F.col(INGEST_TS).alias("ts"),
         F.col("topic_partition").alias("p"), F.col("message_offset").alias("o"), F.col(FLOW_ID).alias("f"),
@@ -225,7 +228,7 @@ def coverage_runs(messages: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFram
     closed by a grouping on their start, pre-combined in every task, so a run
     covering most positions never lands in one task.
     """
-    env = envelope(messages).where(F.col(ROW_INDEX).isNotNull())
+    env = keep_computed(envelope(messages), F.col(ROW_INDEX).isNotNull())
     counts = env.groupBy(F.col(ROW_INDEX).alias("p")).agg(F.count(F.lit(1)).alias("c"))
     # Three branches read the counts; a reliable checkpoint (one row of two
     # longs per position, in the session's checkpoint folder) spares parsing
@@ -270,7 +273,7 @@ def audit_messages(messages: DataFrame, n: int = 3) -> DataFrame:
     total = messages.select(F.count(F.lit(1))).scalar()
     first = messages.orderBy("topic_partition", "message_offset").limit(n)
     fields = T.StructType([T.StructField(k, T.VariantType()) for k in (LABEL, "destination_port", INGEST_TS)])
-    staged = first.select("topic_partition", "message_offset", F.from_json(json_object_text(utf8_text("value")), fields).alias("_m"))
+    staged = first.select("topic_partition", "message_offset", parse_object(utf8_text("value"), fields).alias("_m"))
     label, port, ts = (F.col("_m").getField(k) for k in (LABEL, "destination_port", INGEST_TS))
     return staged.select(
         "topic_partition",
@@ -286,7 +289,7 @@ def _timed(messages: DataFrame) -> DataFrame:
     """Partition, broker time (also as epoch seconds) and the numeric send time of each message."""
     fields = T.StructType([T.StructField(INGEST_TS, T.VariantType())])
     staged = messages.select(
-        "topic_partition", "broker_ts", F.from_json(json_object_text(message_text()), fields).getField(INGEST_TS).alias("_ts")
+        "topic_partition", "broker_ts", parse_object(message_text(), fields).getField(INGEST_TS).alias("_ts")
     )
     return staged.select(
         "topic_partition",
@@ -307,7 +310,7 @@ def replay_lag(messages: DataFrame, late_after_seconds: float = 3600.0) -> DataF
     timed = _timed(messages)
     lag = F.col("_broker_s") - F.col(INGEST_TS)
     return (
-        timed.where(F.col(INGEST_TS).isNotNull())
+        keep_computed(timed, F.col(INGEST_TS).isNotNull())
         .groupBy("topic_partition", F.date_trunc("hour", "broker_ts").alias("broker_hour"))
         .agg(
             F.count(F.lit(1)).alias("messages"),
