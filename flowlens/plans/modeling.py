@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.operators import evaluate, features, model, sampling, sweep
+from flowlens.operators import evaluate, features, model, sampling, sweep, tuning, unseen
 from flowlens.plans.common import cleaned_flows
-from flowlens.schema import BINARY_LABEL, FLOW_ID
+from flowlens.plans.streams import store_flows_once
+from flowlens.schema import BINARY_LABEL, FEATURE_COLUMNS, FLOW_ID
 from flowlens.session import run_dir
 from flowlens.sources.results import read_results, write_results
 
@@ -92,6 +94,45 @@ def model_summary(spark: SparkSession, tables_dir: str, model_path: str | None =
     return model.model_summary(spark, fitted, (1.0 - KEYED_TEST_FRACTION, KEYED_TEST_FRACTION))
 
 
+def tune_forest(
+    spark: SparkSession, tables_dir: str, num_trees: Sequence[int] = (20, 50), max_depths: Sequence[int] = (8, 12)
+) -> DataFrame:
+    """Mean F1 of every pair of settings over three folds; the best one is fitted on all training flows, tested and saved."""
+    tagged = sampling.keyed_split(model_input(spark, tables_dir), test_fraction=KEYED_TEST_FRACTION, seed=SETTINGS.seed)
+    train, test = tagged.where("split = 'train'"), tagged.where("split = 'test'")
+    tried = tuning.cross_validate(train, num_trees, max_depths, SETTINGS)
+    best, _ = max(tried, key=lambda t: t[1])  # the first of equals: fewer trees, then smaller depth
+    fitted = model.train_forest(train, best)
+    log.info("chosen forest saved at %s", model.save_model(fitted, run_dir(spark, "tuned-forest")))
+    test_f1 = tuning.weighted_f1(fitted, test)
+    rows = [(s.num_trees, s.max_depth, f1, s == best, test_f1 if s == best else None) for s, f1 in tried]
+    return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_f1 double, chosen boolean, test_f1 double")
+
+
+def retrain_with_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forest fitted on known flows against one that also learned from arrived ones; the better one is saved."""
+    columns = [FLOW_ID, *FEATURE_COLUMNS, BINARY_LABEL]
+    arrived = features.complete_rows(features.binary_labels(store_flows_once(spark, tables_dir))).where(F.col(FLOW_ID).isNotNull())
+    both = model_input(spark, tables_dir).select(*columns, F.lit("known").alias("test_set")).union(
+        arrived.select(*columns, F.lit("arrived"))
+    )
+    tagged = sampling.keyed_split(both, test_fraction=KEYED_TEST_FRACTION, seed=SETTINGS.seed)
+    train, test = tagged.where("split = 'train'"), tagged.where("split = 'test'")
+    forests = {
+        "current": model.train_forest(train.where("test_set = 'known'"), SETTINGS),
+        "retrained": model.train_forest(train, SETTINGS),
+    }
+    compared = tuning.compare_forests(forests["current"], forests["retrained"], test)
+    better = compared.where("chosen").first()["model"]
+    log.info("%s forest saved at %s", better, model.save_model(forests[better], run_dir(spark, "kept-forest")))
+    return compared
+
+
+def evaluate_unseen_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per capture segment, the attacks and false alarms of a forest that never saw that segment."""
+    return unseen.quality_by_capture(model_input(spark, tables_dir), lambda train: model.train_forest(train, SETTINGS))
+
+
 @dataclass
 class ForestRun:
     """Outputs of one holdout evaluation: model path, metrics, confusion counts, importances."""
