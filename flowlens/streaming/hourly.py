@@ -48,7 +48,8 @@ def follow_attack_rate(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(F.col("w.start").alias("window_start"), "flows", "attacks", F.lit(batch_id).cast("long").alias(BATCH_ID))
-        changed.coalesce(1).write.mode("append").parquet(hours)
+        # Shuffled into one file: coalescing would put the counts of all hours, and their memory, in one task.
+        changed.repartition(1).write.mode("append").parquet(hours)
 
     running = counts.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/hours").foreachBatch(write)
     running = running.trigger(availableNow=True) if trigger is None else running.trigger(processingTime=trigger)

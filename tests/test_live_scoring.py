@@ -50,3 +50,19 @@ def test_hours_with_late_messages(spark, scratch):
     assert {r[0].hour: tuple(r[1:]) for r in found.collect()} == {
         0: (3, 2, 2 / 3, 1), 1: (1, 0, 0.0, 0), 3: (1, 0, 0.0, 1), 5: (0, 0, 0.0, 1), 7: (1, 0, 0.0, 0), 9: (1, 0, 0.0, 0)
     }
+
+
+def test_hours_are_counted_in_all_partitions(spark, scratch):
+    """One task that counts every hour would need memory for all partitions of the state."""
+    rows = [message(i, i, i) for i in range(20)]  # made-up messages
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic")
+    counting, late = follow_attack_rate(
+        spark, table_topic(f"{scratch}/topic"), f"{scratch}/hours", f"{scratch}/late", f"{scratch}/checkpoint", trigger=None
+    )
+    for query in (counting, late):
+        query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(counting.runId))]
+    tasks = {tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds}
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in tasks
+    assert spark.read.parquet(f"{scratch}/hours").count() == 20
