@@ -65,3 +65,11 @@ def test_assembled_features_are_complete(spark, odd):
     arrays = reporting.assemble_features(spark, odd)
     rows = arrays.collect()
     assert rows and all(len(r.features) == 22 and all(math.isfinite(v) for v in r.features) for r in rows)
+
+
+def test_training_partitions_stay_small_however_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(features, "PARTITION_ROWS", 500)
+    rows = spark.range(10_000).withColumnRenamed("id", "flow_id").coalesce(4)
+    parts = features.spread(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 20 and sum(r["count"] for r in parts) == 10_000 and max(r["count"] for r in parts) < 650
+    assert features.spread(rows, rows=1_000).rdd.getNumPartitions() == 4  # as many as cores: left as it is
