@@ -73,3 +73,15 @@ def test_missing_and_repeated_ids(spark):
         (4, 3, 4), (4, 3, 4), (9, 0, 9), (None, 1, None), (None, 3, 4)
     ]
     assert similar_groups(rows.limit(0)).count() == 0
+
+
+def test_sets_stay_where_they_are_while_few_are_looked_up(spark):
+    sets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3, 4]), (3, [4, 5, 6, 7])], "id long, tokens array<long>")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        left = overlap._mostly_shared(sets, 80)
+        assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+        assert {r.id for r in left.collect()} == {1, 2}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
