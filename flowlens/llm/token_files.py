@@ -18,7 +18,7 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -77,16 +77,22 @@ class LibraryEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
         cut = [pieces(t, self.pattern) for t in texts]
-        new = set(filterfalse(self.known.__contains__, chain.from_iterable(cut)))
-        new = [p for p in new if len(p) <= Encodings.longest]
+        every = list(chain.from_iterable(cut))
+        found = list(map(self.known.get, every))  # the only look-up for most pieces
+        gaps = [i for i, ids in enumerate(found) if ids is None]
+        new = {p for p in map(every.__getitem__, gaps) if len(p) <= Encodings.longest}
         if len(self.known) + len(new) > self.known.limit:
+            recurring = {p: ids for p, ids in zip(every, found) if ids is not None}
             self.known.clear()
-            new = [p for p in set().union(*cut) if len(p) <= Encodings.longest]
+            self.known.update(recurring)
         words = [p for p in new if p[:1] == " " and not p[1:2].isspace() and not p[-1:].isspace()]
         self.known.update(zip(words, self._encode_words(words)))
-        rest = list(set(new).difference(words))
+        rest = list(new.difference(words))
         self.known.update(zip(rest, self._encode(rest)))
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+        for i in gaps:
+            found[i] = self.known[every[i]]
+        ids = iter(found)
+        return [b"".join(islice(ids, len(parts))) for parts in cut]
 
 
 @lru_cache(maxsize=1)

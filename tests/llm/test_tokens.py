@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from flowlens.llm.bpe import RankTable, decode_ids, encode_texts, load_ranks
 from flowlens.llm.pieces import SPLIT_PATTERN
-from flowlens.llm.token_files import TokenFile, read_token_files, write_token_files
+from flowlens.llm.token_files import LibraryEncoder, TokenFile, read_token_files, write_token_files
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +53,15 @@ def test_token_files(spark, docs, texts, tokenizer_dir, scratch):
     with pytest.raises(KeyError):
         TokenFile(f"file://{scratch}", first.file).document(999)
     assert write_token_files(docs.limit(0), definition, f"{scratch}/empty").count() == 0
+
+
+def test_recurring_pieces_stay_known_when_memory_is_full(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as source:
+        encoder = LibraryEncoder(source.read())
+    first = encoder.encode(["a cat sat on a mat"])
+    encoder.known.limit = len(encoder.known)
+    asked, encode = [], encoder._encode
+    encoder._encode = lambda texts: asked.extend(texts) or encode(texts)
+    again, other = encoder.encode(["a cat sat on a mat", "a cat ran"])
+    assert again == first[0] and "".join(asked) == " ran" and " mat" in encoder.known
+    assert np.frombuffer(other, "<i4").tolist() == encoder.tokenizer.encode("a cat ran", add_special_tokens=False).ids
