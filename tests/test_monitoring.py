@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators import anomaly, attack_types, distribution, summaries, unseen
+from flowlens.operators.features import complete_rows
 from flowlens.operators.model import ForestSettings, load_model, save_model
 from flowlens.plans import monitoring
 from flowlens.plans.common import cleaned_flows, raw_flows
@@ -109,6 +110,19 @@ def test_attack_types(spark, small, scratch):
     assert found.loc["made-up attack", "train_flows"] == found.loc["made-up attack", "predicted_flows"] == 0
 
 
+def test_attack_classifier_prepares_its_flows_once(spark, small, monkeypatch):
+    prepared, flows = spark.sparkContext.accumulator(0), complete_rows(cleaned_flows(spark, small))
+
+    def text(value):
+        prepared.add(1)
+        return value
+
+    monkeypatch.setattr(monitoring, "SETTINGS", QUICK)
+    monkeypatch.setattr(monitoring, "cleaned_flows", lambda *_: flows.withColumn("label", F.udf(text).asNondeterministic()("label")))
+    found = monitoring.train_attack_classifier(spark, small).toPandas()
+    assert prepared.value == flows.count() == found["train_flows"].sum() + found["test_flows"].sum()
+
+
 def test_file_summaries_combine(spark, medium):
     flows = cleaned_flows(spark, medium)
     found = monitoring.summarize_capture_files(spark, medium).toPandas()
